@@ -13,6 +13,7 @@ from tradeflow.functions.parsing import (TIMESTAMP_TEXT, DECIMAL_TEXT, format_de
 from tradeflow.operators import coverage, quality, validation
 from tradeflow.session import run_folder, use_utc
 from tradeflow.sources import tables
+from tradeflow.sources.archive import ARCHIVE_OPTIONS, archive_rows, read_csv_archive
 from tradeflow.sources.watchlist import listed_markets, watchlist_scan as scan_watchlist
 
 # DuckDB form of the line rules: split at commas, then the reason chain.
@@ -199,22 +200,6 @@ WHERE market IS NOT NULL AND side IS NOT NULL AND price IS NOT NULL AND quantity
   AND ts IS NOT NULL
 """
 
-ARCHIVE_SCHEMA = "market string, side string, price decimal(18,8), quantity decimal(18,8), ts timestamp"
-ARCHIVE_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-ARCHIVE_OPTIONS = {"header": "false", "quote": "", "escape": "", "timeZone": "UTC",
-                   "timestampFormat": ARCHIVE_TS_FORMAT}
-
-
-def archive_rows(trades: DataFrame) -> DataFrame:
-    """The five archive fields as text: plain decimals and ISO-8601 UTC times."""
-    ts_text = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                               F.col("ts").cast("timestamp_ntz")),
-                            ARCHIVE_TS_FORMAT)
-    return trades.select("market", "side", format_decimal(F.col("price")).alias("price"),
-                         format_decimal(F.col("quantity")).alias("quantity"),
-                         ts_text.alias("ts"))
-
-
 def append_csv_archive(trades: DataFrame, archive: str, run_id: str) -> None:
     """Append trades to a headerless, unquoted CSV archive folder, in this
     run's own partition so earlier contents stay as they are."""
@@ -222,11 +207,6 @@ def append_csv_archive(trades: DataFrame, archive: str, run_id: str) -> None:
      .csv(f"{archive}/batch/run={run_id}"))
 
 
-def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read archive CSV files back as typed trades."""
-    return spark.read.schema(ARCHIVE_SCHEMA).options(**ARCHIVE_OPTIONS).csv(path)
-
-
 def trade_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid trades of the line table to a CSV archive and return
     what this run added, read back as typed trades."""
