@@ -26,9 +26,8 @@ def _per_market(trades: DataFrame) -> DataFrame:
 def watchlist_coverage(trades: DataFrame, listed: DataFrame) -> DataFrame:
     """(market, num_ops, last_ts) for every listed market, 0 / null if it
     never traded."""
-    per_market = _per_market(restrict_to(trades, listed, "market"))
     markets = broadcast_if_small(listed.select("market").distinct())
-    return (per_market.join(markets, on="market", how="right")
+    return (_per_market(trades).join(markets, on="market", how="right")
             .select("market", F.coalesce("num_ops", F.lit(0).cast("long")).alias("num_ops"),
                     "last_ts"))
 

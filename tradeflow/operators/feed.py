@@ -132,15 +132,22 @@ def with_kept_count(cursored: DataFrame) -> DataFrame:
 
 def explode_elements(used: DataFrame, *extra: str) -> DataFrame:
     """One row per result element: (poll_id, pos, market, side, price,
-    quantity, ts, reason) plus the raw fields and any extra columns."""
+    quantity, ts, reason) plus the raw fields and any extra columns.
+
+    Elements are parsed once into a struct expanded by a one-element
+    ``inline``, so later filters on the reason test columns instead of
+    repeating the parse.
+    """
     exploded = used.select("poll_id", "market", *extra,
                            F.posexplode("result").alias("pos", "_e"))
     fields = _element(F.col("_e"), F.col("market"))
-    return exploded.select(
-        "poll_id", F.col("pos").cast("int").alias("pos"), "market", *extra,
-        *[fields[c].alias(c) for c in ("side", "price", "quantity", "ts", "reason")],
-        F.col("_e.OrderType").alias("order_type"), F.col("_e.Price").alias("price_text"),
-        F.col("_e.Quantity").alias("quantity_text"), F.col("_e.TimeStamp").alias("timestamp_text"))
+    parsed = F.struct(*[fields[c].alias(c) for c in ("side", "price", "quantity", "ts", "reason")],
+                      F.col("_e.OrderType").alias("order_type"),
+                      F.col("_e.Price").alias("price_text"),
+                      F.col("_e.Quantity").alias("quantity_text"),
+                      F.col("_e.TimeStamp").alias("timestamp_text"))
+    return exploded.select("poll_id", F.col("pos").cast("int").alias("pos"), "market", *extra,
+                           F.inline(F.array(parsed)))
 
 
 def kept_trades(cursored: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: str, value: str
 
     ``block`` must be non-decreasing in ``order`` within a key (for example
     the day of a timestamp or poll_id divided by a constant). ``order`` must be
-    unique within a key. Rows with nothing before them get null (exclusive
-    max) or the row's own value (inclusive).
+    unique within a key. As with SQL window aggregates, the result is null
+    when no non-null value precedes (or is) the row.
     """
     agg = _AGGS[how]
     keys = list(keys)
@@ -40,9 +40,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: str, value: str
     totals = totals.select(*keys, "_blk", agg("_bt").over(earlier).alias("_before"))
     joined = blocked.join(totals, on=[*keys, "_blk"], how="inner")
     if how == "sum":
-        combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
-        if not inclusive:
-            combined = F.when(F.col("_before").isNotNull() | F.col("_in").isNotNull(), combined)
+        total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
+        combined = F.when(F.col("_before").isNotNull() | F.col("_in").isNotNull(), total)
     else:
         combined = F.greatest(F.col("_before"), F.col("_in"))
     return joined.withColumn(out, combined).drop("_blk", "_in", "_before")

@@ -43,10 +43,15 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
     Accepted lines have a null reason; rejected lines have null typed fields.
     Works on batch and streaming DataFrames with ``value`` and ``received_at``.
+
+    Each line is parsed once, into a struct expanded by a one-element
+    ``inline`` generator. The parsed fields are then plain columns, so the
+    optimizer cannot push a later filter on the reason below the parse and
+    repeat the regular expressions and casts inside the filter.
     """
-    fields = F.split(F.col("value"), ",", -1)
-    parsed = lines.select(
-        "value", "received_at",
+    split = lines.select("value", "received_at", F.split(F.col("value"), ",", -1).alias("_f"))
+    fields = F.col("_f")
+    parsed = F.struct(
         F.size(fields).alias("_n"),
         F.get(fields, 0).alias("_market"),
         F.get(fields, 1).alias("_side"),
@@ -54,12 +59,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         parse_decimal(F.get(fields, 3)).alias("_quantity"),
         parse_utc_timestamp(F.get(fields, 4)).alias("_ts"),
     )
+    expanded = split.select("value", "received_at", F.inline(F.array(parsed)))
     reason = (F.when(F.col("_n") < 5, F.lit("too_few_fields"))
               .otherwise(field_reason(F.col("_market"), F.col("_side"), F.col("_price"),
                                       F.col("_quantity"), F.col("_ts"))))
-    parsed = parsed.withColumn("reason", reason)
+    expanded = expanded.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    return parsed.select(
+    return expanded.select(
         "value", "received_at",
         *[F.when(ok, F.col(f"_{c}")).alias(c) for c in TRADE_COLUMNS],
         "reason",
