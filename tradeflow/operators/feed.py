@@ -40,13 +40,13 @@ def _poll_block(poll_id: Column) -> Column:
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Stored copies of a response (same poll and market) count once.
 
-    The shuffle on (market, poll block) is the only one the feed needs for
-    response rows: the copy removal and the cursor scan both reuse it.
+    Rows are shuffled once on (market, poll block) and keep the
+    ``poll_block`` column: the copy removal and the cursor scan's windows both
+    use that partitioning, so response rows cross the network once.
     """
-    return (responses.withColumn("_blk", _poll_block(F.col("poll_id")))
-            .repartition("market", "_blk")
-            .dropDuplicates(["market", "_blk", "poll_id"])
-            .drop("_blk"))
+    return (responses.withColumn("poll_block", _poll_block(F.col("poll_id")))
+            .repartition("market", "poll_block")
+            .dropDuplicates(["market", "poll_block", "poll_id"]))
 
 
 def label_responses(responses: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def label_responses(responses: DataFrame) -> DataFrame:
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """(poll_id, market, status_code, outcome, n_trades), one per response."""
-    return (label_responses(distinct_responses(responses))
+    return (distinct_responses(label_responses(responses))
             .select("poll_id", "market", "status_code", "outcome", "n_trades"))
 
 
@@ -91,27 +91,41 @@ def _valid_ts(e: Column) -> Column:
     return F.when(f["reason"].isNull(), f["ts"])
 
 
-def with_element_stats(labelled: DataFrame) -> DataFrame:
-    """Keep used (ok) responses and add per-response figures computed inside
-    the array: ``_vts`` (valid element times, null for rejects),
-    ``newest_ts``, ``oldest_ts``, ``n_valid`` and ``n_rejected``."""
-    used = labelled.where(F.col("outcome") == "ok")
-    vts = F.transform("result", _valid_ts)
-    used = used.withColumn("_vts", vts)
+def add_element_stats(labelled: DataFrame) -> DataFrame:
+    """Add per-response figures computed inside the array (null unless ok):
+    ``_vts`` (valid element times, null for rejects), ``newest_ts``,
+    ``oldest_ts``, ``n_valid`` and ``n_rejected``."""
+    ok = F.col("outcome") == "ok"
+    stats = labelled.withColumn("_vts", F.when(ok, F.transform("result", _valid_ts)))
     n_valid = F.size(F.filter("_vts", lambda t: t.isNotNull()))
-    return (used.withColumn("newest_ts", F.array_max("_vts"))
+    return (stats.withColumn("newest_ts", F.array_max("_vts"))
             .withColumn("oldest_ts", F.array_min("_vts"))
-            .withColumn("n_valid", n_valid.cast("int"))
-            .withColumn("n_rejected", (F.size("result") - n_valid).cast("int")))
+            .withColumn("n_valid", F.when(ok, n_valid).cast("int"))
+            .withColumn("n_rejected", F.when(ok, F.size("result") - n_valid).cast("int")))
+
+
+def with_element_stats(labelled: DataFrame) -> DataFrame:
+    """Used (ok) responses with their element figures."""
+    return add_element_stats(labelled).where(F.col("outcome") == "ok")
+
+
+def responses_with_stats(responses: DataFrame) -> DataFrame:
+    """Every distinct response, labelled, with element figures.
+
+    Parsing and the per-element checks run once per stored row, before the
+    one shuffle; everything downstream reads the shuffled rows.
+    """
+    return distinct_responses(add_element_stats(label_responses(responses)))
 
 
 def with_cursor(stats: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     """Add ``cursor_ts``: the greatest valid trade time in the market's polls
     before this one, raised to the saved cursor when one is given; null when
     neither exists. Saved cursors for markets without responses are unused."""
+    block = (F.col("poll_block") if "poll_block" in stats.columns
+             else _poll_block(F.col("poll_id")))
     scanned = running_aggregate(stats, ["market"], "poll_id", "newest_ts", "cursor_ts",
-                                block=_poll_block(F.col("poll_id")), how="max",
-                                inclusive=False)
+                                block=block, how="max", inclusive=False)
     if saved is None:
         return scanned
     saved = broadcast_if_small(saved.select("market", F.col("cursor_ts").alias("_saved")))
@@ -171,7 +185,7 @@ def used_response_stats(responses: DataFrame, markets: DataFrame | None = None)
     if markets is not None:
         responses = responses.join(broadcast_if_small(markets.select("market").distinct()),
                                    on="market", how="left_semi")
-    return with_element_stats(label_responses(distinct_responses(responses)))
+    return responses_with_stats(responses).where(F.col("outcome") == "ok")
 
 
 def incremental_trades(responses: DataFrame, saved: DataFrame | None = None,
@@ -246,11 +260,11 @@ def late_trade_report(responses: DataFrame) -> DataFrame:
 def feed_health_by_market(responses: DataFrame) -> DataFrame:
     """Per market: responses by outcome, rejected elements of ok responses and
     trades kept after overlap removal."""
-    labelled = label_responses(distinct_responses(responses))
+    labelled = responses_with_stats(responses)
     outcome_counts = labelled.groupBy("market").agg(
         F.count(F.lit(1)).alias("n_responses"),
         *[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in OUTCOMES])
-    used = with_kept_count(with_cursor(with_element_stats(labelled)))
+    used = with_kept_count(with_cursor(labelled.where(F.col("outcome") == "ok")))
     element_counts = used.groupBy("market").agg(
         F.sum("n_rejected").cast("long").alias("n_rejected"),
         F.sum("n_kept").cast("long").alias("n_kept"))

@@ -32,16 +32,24 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: str, value: str
     agg = _AGGS[how]
     keys = list(keys)
     blocked = df.withColumn("_blk", block)
-    in_block = (Window.partitionBy(*keys, "_blk").orderBy(order)
-                .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    blocked = blocked.withColumn("_in", agg(value).over(in_block))
-    totals = blocked.groupBy(*keys, "_blk").agg(agg(value).alias("_bt"))
+    per_block = Window.partitionBy(*keys, "_blk")
+    in_block = per_block.orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                     0 if inclusive else -1)
+    # One window operator gives both the in-block prefix and the block total.
+    blocked = (blocked.withColumn("_in", agg(value).over(in_block))
+               .withColumn("_bt", agg(value).over(per_block)))
+    totals = blocked.groupBy(*keys, "_blk").agg(F.first("_bt").alias("_bt"))
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*keys, "_blk", agg("_bt").over(earlier).alias("_before"))
-    joined = blocked.join(totals, on=[*keys, "_blk"], how="inner")
+    totals = totals.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_blk").alias("_k_blk"),
+                           agg("_bt").over(earlier).alias("_before"))
+    # Null-safe keys keep both sides of the join on the same (reused) shuffle.
+    cond = [blocked[k].eqNullSafe(totals[f"_k_{k}"]) for k in keys]
+    cond.append(blocked["_blk"].eqNullSafe(totals["_k_blk"]))
+    joined = blocked.join(totals, on=cond, how="inner")
     if how == "sum":
         total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
         combined = F.when(F.col("_before").isNotNull() | F.col("_in").isNotNull(), total)
     else:
         combined = F.greatest(F.col("_before"), F.col("_in"))
-    return joined.withColumn(out, combined).drop("_blk", "_in", "_before")
+    drop = ["_blk", "_in", "_bt", "_before", "_k_blk"] + [f"_k_{k}" for k in keys]
+    return joined.withColumn(out, combined).drop(*drop)

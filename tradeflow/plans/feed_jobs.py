@@ -74,13 +74,13 @@ def ingest_responses(responses: DataFrame, listed: DataFrame, out: str,
     Labelled responses are persisted because four outputs read them.
     """
     spark = responses.sparkSession
-    labelled = feed.label_responses(feed.distinct_responses(responses)).persist()
+    labelled = feed.responses_with_stats(responses).persist()
     try:
         (labelled.select("poll_id", "market", "status_code", "outcome", "n_trades")
          .write.mode("append").parquet(f"{out}/outcomes"))
         used = labelled.join(broadcast_if_small(listed.select("market").distinct()),
                              on="market", how="left_semi")
-        stats = feed.with_element_stats(used)
+        stats = used.where(F.col("outcome") == "ok")
         feed.rejected_elements(stats).write.mode("append").parquet(f"{out}/quarantine")
         cursored = feed.with_cursor(stats, saved_cursors)
         feed.kept_trades(cursored).write.mode("append").parquet(f"{out}/feed")

@@ -40,13 +40,13 @@ def read_response_stream(spark: SparkSession, path: str,
 def ingest_batch(batch: DataFrame, batch_id: int, listed: DataFrame, out: str) -> None:
     """Run the feed rules over one micro-batch of distinct responses."""
     spark = batch.sparkSession
-    labelled = feed.label_responses(batch).persist()
+    labelled = feed.add_element_stats(feed.label_responses(batch)).persist()
     try:
         write_batch(labelled.select("poll_id", "market", "status_code", "outcome", "n_trades"),
                     f"{out}/outcomes", batch_id)
         used = labelled.join(broadcast_if_small(listed.select("market").distinct()),
                              on="market", how="left_semi")
-        stats = feed.with_element_stats(used)
+        stats = used.where(F.col("outcome") == "ok")
         write_batch(feed.rejected_elements(stats), f"{out}/quarantine", batch_id)
         saved = state_before(spark, f"{out}/cursors", batch_id)
         write_batch(feed.kept_trades(feed.with_cursor(stats, saved)), f"{out}/feed", batch_id)
