@@ -133,3 +133,41 @@ def test_latest_trades_and_sketch_state(spark, scratch):
     for r in sk.latest_snapshot(spark).collect():
         err = n_side[r["op"]] / 4
         assert exact[(r["op"], r["price"])] - err <= r["num_ops"] <= exact[(r["op"], r["price"])]
+
+
+def test_snapshot_sql_line_sink_and_csv_archive(spark, scratch):
+    from tradeflow.operators.validation import accepted_trades, validate_lines
+    from tradeflow.sources.archive import read_csv_archive
+
+    landing = os.path.join(scratch, "landing")
+    files = [_file_rows(40 + k, start=k * 300) for k in range(2)]
+    _land(spark, landing, 0, files[0])
+    trades = _batch_trades(spark, [r for f in files for r in f])
+
+    def run_all():
+        lines = read_line_stream(spark, f"{landing}/*")
+        ranked = live.start_ranking_sql(
+            lines, lambda t: t.groupBy("side").agg(F.count(F.lit(1)).alias("n")), "side_totals",
+            "SELECT side, n FROM side_totals ORDER BY n DESC, side", os.path.join(scratch, "sql"),
+            trigger=ONCE)
+        sink = live.start_line_sink(accepted_trades(validate_lines(read_line_stream(spark, f"{landing}/*"))),
+                                    os.path.join(scratch, "lines"), os.path.join(scratch, "sink"),
+                                    trigger=ONCE)
+        archive = live.start_csv_archive(read_line_stream(spark, f"{landing}/*"),
+                                         os.path.join(scratch, "archive"), os.path.join(scratch, "arch"),
+                                         trigger=ONCE)
+        for job in (ranked, sink, archive):
+            job.await_termination()
+        return ranked
+
+    run_all()
+    _land(spark, landing, 1, files[1])
+    ranked = run_all()
+    want = sorted((r["side"], r["count"]) for r in trades.groupBy("side").count().collect())
+    assert sorted(map(tuple, ranked.latest_snapshot(spark).select("side", "n").collect())) == want
+    relined = _batch_trades(spark, [(r["value"], T0) for r in
+                                    spark.read.text(os.path.join(scratch, "lines")).collect()])
+    cols = ["market", "side", "price", "quantity", "ts"]
+    assert sorted(map(tuple, relined.select(*cols).collect())) == sorted(map(tuple, trades.select(*cols).collect()))
+    archived = read_csv_archive(spark, os.path.join(scratch, "archive", "stream"))
+    assert sorted(map(tuple, archived.collect())) == sorted(map(tuple, trades.select(*cols).collect()))

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tradeflow.operators.validation import validate_lines
-from tradeflow.plans.line_reports import encode_trade_lines
+from tradeflow.sources.archive import encode_trade_lines
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 

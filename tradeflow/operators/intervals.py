@@ -22,21 +22,23 @@ def _timed(trades: DataFrame, seconds: int) -> DataFrame:
             .withColumn("window_start", interval_start(F.col("ts"), seconds)))
 
 
-def interval_counts(trades: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFrame:
-    """(window_start, market, num_ops) for intervals in which a market traded."""
-    return (_timed(trades, seconds).groupBy("window_start", "market")
+def interval_counts(trades: DataFrame, seconds: int = INTERVAL_SECONDS,
+                    keys: tuple[str, ...] = ("market",)) -> DataFrame:
+    """(window_start, *keys, num_ops) for intervals in which a key traded."""
+    return (_timed(trades, seconds).groupBy("window_start", *keys)
             .agg(F.count(F.lit(1)).alias("num_ops")))
 
 
-def running_counts(trades: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFrame:
-    """(window_start, market, num_ops, total_ops): each interval's count and the
-    market's running total up to and including it, the history form of the
-    live since-start totals. The running sum is blocked by UTC day."""
-    counts = interval_counts(trades, seconds)
+def running_counts(trades: DataFrame, seconds: int = INTERVAL_SECONDS,
+                   keys: tuple[str, ...] = ("market",)) -> DataFrame:
+    """(window_start, *keys, num_ops, total_ops): each interval's count and the
+    key's running total up to and including it, the history form of the live
+    since-start totals. The running sum is blocked by UTC day."""
+    counts = interval_counts(trades, seconds, keys)
     day = F.floor(F.unix_seconds(F.col("window_start")) / SECONDS_PER_DAY)
-    return (running_aggregate(counts, ["market"], "window_start", "num_ops", "total_ops",
+    return (running_aggregate(counts, list(keys), "window_start", "num_ops", "total_ops",
                               block=day, how="sum", inclusive=True)
-            .select("window_start", "market", "num_ops",
+            .select("window_start", *keys, "num_ops",
                     F.col("total_ops").cast("long").alias("total_ops")))
 
 

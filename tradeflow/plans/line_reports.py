@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.parsing import (TIMESTAMP_TEXT, DECIMAL_TEXT, format_decimal,
-                                         format_utc_millis)
+from tradeflow.functions.parsing import DECIMAL_TEXT, TIMESTAMP_TEXT
 from tradeflow.operators import coverage, quality, validation
 from tradeflow.session import run_folder, use_utc
 from tradeflow.sources import tables
-from tradeflow.sources.archive import ARCHIVE_OPTIONS, archive_rows, read_csv_archive
+from tradeflow.sources.archive import (ARCHIVE_OPTIONS, archive_rows, encode_trade_lines,
+                                       read_csv_archive)
 from tradeflow.sources.watchlist import listed_markets, watchlist_scan as scan_watchlist
 
 # DuckDB form of the line rules: split at commas, then the reason chain.
@@ -160,19 +160,6 @@ WHERE market NOT IN (SELECT market FROM listed) GROUP BY market
 """
 
 
-def encode_trade_lines(trades: DataFrame) -> DataFrame:
-    """``market,side,price,quantity,ts`` lines of trades with no null column.
-
-    Decimals keep all 8 places with no exponent; ts is UTC with milliseconds.
-    Lines of trades whose market and side hold no comma validate back to the
-    same trade.
-    """
-    complete = trades.dropna(subset=["market", "side", "price", "quantity", "ts"])
-    return complete.select(F.concat_ws(
-        ",", "market", "side", format_decimal(F.col("price")), format_decimal(F.col("quantity")),
-        format_utc_millis(F.col("ts"))).alias("value"))
-
-
 def trade_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode archived trades as trade lines, write them as a text folder and
     report the rows skipped for nulls; return the lines written."""

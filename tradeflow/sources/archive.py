@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.parsing import format_decimal
+from tradeflow.functions.parsing import format_decimal, format_utc_millis
 
 ARCHIVE_SCHEMA = "market string, side string, price decimal(18,8), quantity decimal(18,8), ts timestamp"
 ARCHIVE_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -33,3 +33,14 @@ def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).options(**ARCHIVE_OPTIONS).csv(path)
 
 
+def encode_trade_lines(trades: DataFrame) -> DataFrame:
+    """``market,side,price,quantity,ts`` lines of trades with no null column.
+
+    Decimals keep all 8 places with no exponent; ts is UTC with milliseconds.
+    Lines of trades whose market and side hold no comma validate back to the
+    same trade.
+    """
+    complete = trades.dropna(subset=["market", "side", "price", "quantity", "ts"])
+    return complete.select(F.concat_ws(
+        ",", "market", "side", format_decimal(F.col("price")), format_decimal(F.col("quantity")),
+        format_utc_millis(F.col("ts"))).alias("value"))

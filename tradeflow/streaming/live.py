@@ -30,7 +30,7 @@ from tradeflow.functions.parsing import quote_of
 from tradeflow.operators import activity, approx, signals
 from tradeflow.operators.validation import accepted_trades, rejected_lines, validate_lines
 from tradeflow.schemas import VOLUME
-from tradeflow.sources.archive import ARCHIVE_OPTIONS, archive_rows
+from tradeflow.sources.archive import ARCHIVE_OPTIONS, archive_rows, encode_trade_lines
 from tradeflow.sources.store import write_batch
 from tradeflow.streaming.state import batch_time_column, latest_batch, save_state, state_before
 
@@ -103,6 +103,18 @@ def start_ranking(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
     return job
 
 
+def start_ranking_sql(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame],
+                      view: str, sql: str, out: str, trigger: dict | None = None,
+                      quarantine: bool = True) -> LiveJob:
+    """Like start_ranking, with the finish step written in SQL: each batch's
+    totals are exposed as the temporary view ``view`` and ``sql`` runs over
+    it (for example ``SELECT * FROM totals ORDER BY n DESC LIMIT 10``)."""
+    def finish(totals: DataFrame) -> DataFrame:
+        totals.createOrReplaceTempView(view)
+        return totals.sparkSession.sql(sql)
+    return start_ranking(lines, aggregate, finish, out, trigger, quarantine)
+
+
 def _count(alias: str):
     return F.count(F.lit(1)).alias(alias)
 
@@ -350,3 +362,14 @@ def start_csv_archive(lines: DataFrame, archive: str, out: str,
          .options(**ARCHIVE_OPTIONS).option("path", f"{archive}/stream")
          .option("checkpointLocation", f"{out}/_checkpoints/archive").start())
     return LiveJob(out, [q])
+
+
+def start_line_sink(trades: DataFrame, path: str, out: str,
+                    trigger: dict | None = None) -> LiveJob:
+    """Encode a trade stream as ``market,side,price,quantity,ts`` lines and
+    append them to a text folder (exactly once per micro-batch)."""
+    trigger = trigger or DEFAULT_TRIGGER
+    q = (encode_trade_lines(trades).writeStream.outputMode("append").trigger(**trigger)
+         .format("text").option("path", path)
+         .option("checkpointLocation", f"{out}/_checkpoints/lines").start())
+    return LiveJob(out, [q])
