@@ -16,6 +16,30 @@ from tradeflow.functions.parsing import utc_day
 SIDES = ("BUY", "SELL")
 
 
+# The group keys of the four activity questions.
+KEY_SETS = {
+    "market": ("market",),
+    "side": ("side",),
+    "market_side": ("market", "side"),
+    "market_side_price": ("market", "side", "price"),
+}
+
+
+def project_trade_keys(trades: DataFrame, keys: str) -> DataFrame:
+    """Keep only the columns of one of the four group key sets."""
+    return trades.select(*KEY_SETS[keys])
+
+
+def filter_market(trades: DataFrame, market: str) -> DataFrame:
+    """Trades of one market, matched exactly (case and spaces count)."""
+    return trades.where(F.col("market") == F.lit(market))
+
+
+def filter_side(df: DataFrame, side: str, column: str = "side") -> DataFrame:
+    """Rows whose side is exactly the given value (BUY or SELL)."""
+    return df.where(F.col(column) == F.lit(side))
+
+
 def count_by_market(trades: DataFrame) -> DataFrame:
     """(market, num_operations): trades per market."""
     return trades.groupBy("market").agg(F.count(F.lit(1)).alias("num_operations"))
@@ -79,8 +103,7 @@ def top_price_levels(trades: DataFrame, market: str, n: int = 5) -> DataFrame:
     The market filter runs before the aggregation (and reaches the Parquet
     scan); ranking needs one small window per side.
     """
-    one = trades.where(F.col("market") == F.lit(market))
-    return (rank_levels(_buy_sell_levels(one), n)
+    return (rank_levels(_buy_sell_levels(filter_market(trades, market)), n)
             .select("market", "op", "price", "num_ops")
             .orderBy("op", F.desc("num_ops"), "price"))
 

@@ -228,6 +228,23 @@ FROM a
 """
 
 
+def market_vwap_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price per market and UTC day."""
+    return signals.market_vwap_by_day(_history(spark, data_dir))
+
+
+MARKET_VWAP_BY_DAY_SQL = """
+WITH a AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, market,
+                  sum(CAST(price AS DECIMAL(19, 8)) * quantity) AS t,
+                  CAST(sum(quantity) AS DECIMAL(28, 8)) AS total_qty, count(*)::BIGINT AS num_ops
+           FROM trade_history WHERE ts IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL
+           GROUP BY 1, 2)
+SELECT day, market, CASE WHEN total_qty <> 0 THEN CAST(t AS DOUBLE) / CAST(total_qty AS DOUBLE) END
+       AS vwap, total_qty, num_ops
+FROM a
+"""
+
+
 def quote_turnover_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money moved per quote currency and UTC day."""
     return signals.quote_turnover_by_day(_history(spark, data_dir))
