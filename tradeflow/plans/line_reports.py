@@ -51,6 +51,7 @@ listed AS (SELECT DISTINCT regexp_replace(line, '[\r\n]+$', '') AS market FROM w
 
 
 def validated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored line with its typed fields and reject reason."""
     return validation.validate_lines(tables.trade_lines(spark, data_dir))
 
 
