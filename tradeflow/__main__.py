@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--out", help="write the result as Parquet here instead of printing")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of printing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     available = jobs()
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -7,16 +7,18 @@ polls overlap. A market's cursor before poll k is the greatest valid trade
 time in its earlier polls; a poll keeps only trades strictly newer than it,
 while equal trades inside one poll all count.
 
-Plan shape: responses are shuffled once, on (market, poll block), which also
-removes stored copies. Per-response figures (newest, oldest, valid and kept
-element counts) come from higher-order functions over the parsed array, so
-trades are never shuffled; only the response-level cursor needs a (blocked,
-skew-safe) running max. Exploding into trade rows is the last step.
+Plan shape: stored copies are removed with map-side pre-aggregation, which
+leaves responses hash-partitioned by (market, poll_id). Per-response figures
+(newest, oldest, valid and kept element counts) come from higher-order
+functions over the parsed array, so trades are never shuffled for them; the
+cursor is a blocked (skew-safe) running max over a lean projection, joined
+back on (market, poll_id) without moving the responses again. Exploding
+into trade rows is the last step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.parsing import parse_decimal, parse_utc_timestamp
@@ -40,13 +42,15 @@ def _poll_block(poll_id: Column) -> Column:
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Stored copies of a response (same poll and market) count once.
 
-    Rows are shuffled once on (market, poll block) and keep the
-    ``poll_block`` column: the copy removal and the cursor scan's windows both
-    use that partitioning, so response rows cross the network once.
+    The de-duplication combines copies inside each input partition before the
+    shuffle, so even a response stored millions of times crosses the network
+    about once per partition. The result is hash-partitioned by
+    (market, poll_id), which later joins on that key reuse. Every response
+    names its market and poll; stating that up front keeps all branches of a
+    plan alike, so Spark can share their shuffles.
     """
-    return (responses.withColumn("poll_block", _poll_block(F.col("poll_id")))
-            .repartition("market", "poll_block")
-            .dropDuplicates(["market", "poll_block", "poll_id"]))
+    placed = responses.where(F.col("market").isNotNull() & F.col("poll_id").isNotNull())
+    return placed.dropDuplicates(["market", "poll_id"])
 
 
 def label_responses(responses: DataFrame) -> DataFrame:
@@ -110,28 +114,29 @@ def with_element_stats(labelled: DataFrame) -> DataFrame:
 
 
 def responses_with_stats(responses: DataFrame) -> DataFrame:
-    """Every distinct response, labelled, with element figures.
-
-    Parsing and the per-element checks run once per stored row, before the
-    one shuffle; everything downstream reads the shuffled rows.
-    """
+    """Every distinct response, labelled, with element figures."""
     return distinct_responses(add_element_stats(label_responses(responses)))
 
 
 def with_cursor(stats: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     """Add ``cursor_ts``: the greatest valid trade time in the market's polls
     before this one, raised to the saved cursor when one is given; null when
-    neither exists. Saved cursors for markets without responses are unused."""
-    block = (F.col("poll_block") if "poll_block" in stats.columns
-             else _poll_block(F.col("poll_id")))
-    scanned = running_aggregate(stats, ["market"], "poll_id", "newest_ts", "cursor_ts",
-                                block=block, how="max", inclusive=False)
-    if saved is None:
-        return scanned
-    saved = broadcast_if_small(saved.select("market", F.col("cursor_ts").alias("_saved")))
-    return (scanned.join(saved, on="market", how="left")
-            .withColumn("cursor_ts", F.greatest("cursor_ts", "_saved"))
-            .drop("_saved"))
+    neither exists. Saved cursors for markets without responses are unused.
+
+    The running max runs on a lean (market, poll_id, newest_ts) projection,
+    blocked by poll so a hot market is spread over tasks; the cursors then
+    join back on (market, poll_id), the key the responses are already
+    partitioned by, so response rows are not shuffled again.
+    """
+    lean = stats.select("market", "poll_id", "newest_ts")
+    cursors = running_aggregate(lean, ["market"], "poll_id", "newest_ts", "cursor_ts",
+                                block=_poll_block(F.col("poll_id")), how="max",
+                                inclusive=False).select("market", "poll_id", "cursor_ts")
+    if saved is not None:
+        saved = broadcast_if_small(saved.select("market", F.col("cursor_ts").alias("_saved")))
+        cursors = (cursors.join(saved, on="market", how="left")
+                   .select("market", "poll_id", F.greatest("cursor_ts", "_saved").alias("cursor_ts")))
+    return stats.join(cursors, on=["market", "poll_id"], how="inner")
 
 
 def _newer(ts: Column, cursor: Column) -> Column:
@@ -245,15 +250,17 @@ def late_trade_report(responses: DataFrame) -> DataFrame:
     """Valid elements the cursor rule drops on first sight: at or before the
     cursor, and not shown by any earlier poll of the market.
 
-    "Shown earlier" is the first poll of each identical (market, side, price,
-    quantity, ts); that window groups only copies of one trade.
+    The first poll of each identical (market, side, price, quantity, ts) is a
+    pre-aggregated minimum; only elements of that first poll are kept, with a
+    semi join on the full key including poll_id, so the copies of a trade
+    that repeats in every poll are spread over tasks rather than grouped.
     """
     c = with_cursor(used_response_stats(responses)).where(F.col("n_valid") > 0)
     elements = explode_elements(c, "cursor_ts").where(F.col("reason").isNull())
-    same_trade = Window.partitionBy("market", "side", "price", "quantity", "ts")
-    elements = elements.withColumn("_first_poll", F.min("poll_id").over(same_trade))
-    return (elements.where(F.col("cursor_ts").isNotNull() & (F.col("ts") <= F.col("cursor_ts"))
-                           & (F.col("_first_poll") == F.col("poll_id")))
+    trade = ["market", "side", "price", "quantity", "ts"]
+    first_seen = elements.groupBy(*trade).agg(F.min("poll_id").alias("poll_id"))
+    late = elements.where(F.col("cursor_ts").isNotNull() & (F.col("ts") <= F.col("cursor_ts")))
+    return (late.join(first_seen, on=[*trade, "poll_id"], how="left_semi")
             .select("poll_id", "market", "pos", "ts", "cursor_ts"))
 
 

@@ -171,13 +171,14 @@ def trade_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_trade_lines(trades: DataFrame, out: str) -> None:
-    """Write ``lines`` (text) and ``report`` (rows skipped for nulls) under out."""
-    encode_trade_lines(trades).write.mode("overwrite").text(f"{out}/lines")
+    """Write ``lines`` (text) and ``report`` (rows skipped for nulls) under
+    out; fails rather than replace an earlier export there."""
+    encode_trade_lines(trades).write.mode("errorifexists").text(f"{out}/lines")
     has_null = F.col("market").isNull() | F.col("side").isNull() | F.col("price").isNull() \
         | F.col("quantity").isNull() | F.col("ts").isNull()
     (trades.agg(F.count_if(has_null).alias("skipped_for_nulls"),
                 F.count(F.lit(1)).alias("rows_read"))
-     .coalesce(1).write.mode("overwrite").json(f"{out}/report"))
+     .coalesce(1).write.mode("errorifexists").json(f"{out}/report"))
 
 
 TRADE_LINE_EXPORT_SQL = """

@@ -50,8 +50,8 @@ def replace(spark: SparkSession, df: DataFrame, root: str) -> int:
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's rows to their own partition folder.
 
-    Rewriting the same batch id replaces its folder, so a micro-batch replayed
-    after a failure is stored once.
+    Rewriting the same batch id replaces that batch's own folder (and only
+    it), so a micro-batch replayed after a failure is stored once.
     """
     df.write.mode("overwrite").format(fmt).save(f"{root}/batch_id={batch_id}")
 
