@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.operators.joins import broadcast_if_small
 
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
@@ -37,9 +36,11 @@ def approx_distinct_price_levels(trades: DataFrame, rsd: float = DISTINCT_RSD,
     levels = trades.where(F.col("side").isNotNull() & F.col("price").isNotNull())
     est = (levels.groupBy("market", F.col("side").alias("op"))
            .agg(F.approx_count_distinct("price", rsd).alias("_est")))
+    # One row per small group; adaptive execution broadcasts it from its
+    # measured size.
     small = est.where(F.col("_est") <= exact_up_to).select("market", "op")
     exact = (levels.withColumnRenamed("side", "op")
-             .join(broadcast_if_small(small), on=["market", "op"], how="left_semi")
+             .join(small, on=["market", "op"], how="left_semi")
              .groupBy("market", "op").agg(F.count_distinct("price").alias("_exact")))
     return (est.join(exact, on=["market", "op"], how="left")
             .select("market", "op", F.coalesce("_exact", "_est").cast("long").alias("approx_levels")))

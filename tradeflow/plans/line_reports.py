@@ -60,23 +60,17 @@ def line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected lines to a quarantine table; return all lines with reasons."""
     out = run_folder(spark, "line_validation")
     run_line_validation(validated_lines(spark, data_dir), out)
-    trades = spark.read.parquet(f"{out}/trades")
-    rejects = spark.read.parquet(f"{out}/quarantine")
-    return trades.unionByName(rejects, allowMissingColumns=True).select(
+    return spark.read.parquet(f"{out}/lines").select(
         "value", "received_at", "market", "side", "price", "quantity", "ts", "reason")
 
 
 def run_line_validation(validated: DataFrame, out: str) -> None:
-    """Write one pass of validated lines as ``trades`` (accepted, typed) and
-    ``quarantine`` (rejected, with reason) under ``out``."""
-    validated = validated.persist()
-    try:
-        (validated.where(F.col("reason").isNull()).drop("reason")
-         .write.mode("append").parquet(f"{out}/trades"))
-        (validation.rejected_lines(validated).write.mode("append")
-         .parquet(f"{out}/quarantine"))
-    finally:
-        validated.unpersist()
+    """Write validated lines in one pass under ``out/lines``, split by outcome:
+    ``kind=trades`` is the typed table of accepted lines and
+    ``kind=quarantine`` holds rejected lines with their reason."""
+    kind = F.when(F.col("reason").isNull(), F.lit("trades")).otherwise(F.lit("quarantine"))
+    (validated.withColumn("kind", kind).write.mode("append").partitionBy("kind")
+     .parquet(f"{out}/lines"))
 
 
 LINE_VALIDATION_SQL = "WITH " + VALIDATED_LINES_CTE + "SELECT * FROM validated"

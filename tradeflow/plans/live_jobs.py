@@ -131,9 +131,7 @@ def live_price_tape(spark: SparkSession, data_dir: str, market: str = DEFAULT_MA
 def live_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line validated once by the streaming job (trades and rejects)."""
     job = _run(spark, data_dir, "live_line_validation", live.live_line_validation)
-    trades = spark.read.parquet(f"{job.out}/trades")
-    rejects = spark.read.parquet(f"{job.out}/quarantine")
-    return trades.unionByName(rejects).select(
+    return spark.read.parquet(f"{job.out}/lines").select(
         "value", "received_at", "market", "side", "price", "quantity", "ts", "reason")
 
 

@@ -333,18 +333,17 @@ def live_price_tape(lines: DataFrame, out: str, market: str, trigger: dict | Non
 
 
 def live_line_validation(lines: DataFrame, out: str, trigger: dict | None = None) -> LiveJob:
-    """Validate lines continuously: typed trades to ``out/trades``, rejects
-    with reason to ``out/quarantine``, one pass per micro-batch."""
+    """Validate lines continuously, one pass and one write per micro-batch:
+    ``out/lines/batch_id=N/kind=trades`` holds typed trades and
+    ``kind=quarantine`` the rejects with their reason. A replayed batch
+    replaces its own folder."""
     trigger = trigger or DEFAULT_TRIGGER
     validated = validate_lines(lines)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.where(F.col("reason").isNull()), f"{out}/trades", batch_id)
-            write_batch(batch.where(F.col("reason").isNotNull()), f"{out}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
+        kind = F.when(F.col("reason").isNull(), F.lit("trades")).otherwise(F.lit("quarantine"))
+        (batch.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind")
+         .parquet(f"{out}/lines/batch_id={batch_id}"))
 
     return LiveJob(out, [_start(validated, "lines", out, trigger, "append", batch_fn=run)])
 
