@@ -32,7 +32,17 @@ def _read(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest state table written by a batch before ``batch_id``."""
+    """The newest state table written by a batch before ``batch_id``.
+
+    Micro-batch ids are consecutive and every committed batch writes its
+    state, so batch N reads batch N-1's folder directly (no listing of the
+    whole history); only if that folder is missing are earlier ones searched.
+    """
+    if batch_id <= 0:
+        return None
+    previous = _read(spark, f"{root}/batch_id={batch_id - 1}")
+    if previous is not None:
+        return previous
     df = _read(spark, root)
     if df is None:
         return None
