@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeflow.functions.labels import side_balance
 from tradeflow.functions.parsing import interval_start
 from tradeflow.operators.scan import running_aggregate
 
@@ -48,12 +49,7 @@ def side_trend(trades: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFrame:
     counts = (_timed(trades, seconds).groupBy("window_start")
               .agg(F.count_if(F.col("side") == "BUY").alias("buy_ops"),
                    F.count_if(F.col("side") == "SELL").alias("sell_ops")))
-    return counts.withColumn("trend", trend_of(F.col("buy_ops"), F.col("sell_ops")))
-
-
-def trend_of(buy, sell):
-    return (F.when(buy > sell, F.lit("BUY")).when(sell > buy, F.lit("SELL"))
-            .otherwise(F.lit("TIE")))
+    return counts.withColumn("trend", side_balance(F.col("buy_ops"), F.col("sell_ops")))
 
 
 def is_selloff(num_ops, sell_ops, min_ops: int, min_share: float):

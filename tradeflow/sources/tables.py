@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeflow.schemas import RESPONSES
 from tradeflow.session import use_utc
 
 TRADE_LINES = "trade_lines"
@@ -39,8 +40,21 @@ def trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, HISTORY_RESPONSES).select(
-        "poll_id", "market", "status_code", "body", "fetched_at")
+    """Saved per-market responses: poll_id, market, status_code, body, fetched_at."""
+    return read_responses(spark, table_path(data_dir, HISTORY_RESPONSES))
+
+
+def read_responses(spark: SparkSession, path: str, streaming: bool = False,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Saved responses from Parquet at ``path``, as a table or as a stream of
+    arriving files (parsing is operators.feed.label_responses)."""
+    use_utc(spark)
+    if not streaming:
+        return spark.read.parquet(path).select(*RESPONSES.fieldNames())
+    reader = spark.readStream.schema(RESPONSES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
 
 
 def watchlist_lines(spark: SparkSession, data_dir: str) -> DataFrame:

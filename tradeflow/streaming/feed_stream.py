@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators import feed
 from tradeflow.operators.joins import broadcast_if_small
-from tradeflow.schemas import RESPONSES
-from tradeflow.session import use_utc
+from tradeflow.sources.tables import read_responses
 from tradeflow.sources.store import write_batch
 from tradeflow.streaming.live import DEFAULT_TRIGGER, LiveJob
 from tradeflow.streaming.state import save_state, state_before
@@ -30,11 +29,8 @@ COPY_DELAY = "1 day"
 def read_response_stream(spark: SparkSession, path: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Saved responses arriving as Parquet files under ``path``."""
-    use_utc(spark)
-    reader = spark.readStream.schema(RESPONSES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return read_responses(spark, path, streaming=True,
+                          max_files_per_trigger=max_files_per_trigger)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, listed: DataFrame, out: str) -> None:

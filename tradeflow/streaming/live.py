@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeflow.functions.labels import side_balance
 from tradeflow.functions.parsing import quote_of
 from tradeflow.operators import activity, approx, signals
 from tradeflow.operators.validation import accepted_trades, rejected_lines, validate_lines
@@ -184,9 +185,7 @@ def live_dominant_side(lines: DataFrame, out: str, **kw) -> LiveJob:
                                        F.count_if(F.col("side") == "SELL").alias("sell_ops"))
 
     def finish(s: DataFrame) -> DataFrame:
-        dom = (F.when(F.col("buy_ops") > F.col("sell_ops"), F.lit("BUY"))
-               .when(F.col("sell_ops") > F.col("buy_ops"), F.lit("SELL")).otherwise(F.lit("TIE")))
-        return s.withColumn("dominant", dom)
+        return s.withColumn("dominant", side_balance(F.col("buy_ops"), F.col("sell_ops")))
     return start_ranking(lines, aggregate, finish, out, **kw)
 
 

@@ -19,7 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.operators.intervals import is_selloff, trend_of
+from tradeflow.functions.labels import side_balance
+from tradeflow.operators.intervals import is_selloff
 from tradeflow.operators.validation import accepted_trades, validate_lines
 from tradeflow.streaming.live import DEFAULT_TRIGGER, LiveJob
 
@@ -77,7 +78,7 @@ def _count_side(side: str) -> Column:
 
 
 def _with_trend(df: DataFrame) -> DataFrame:
-    return df.withColumn("trend", trend_of(F.col("buy_ops"), F.col("sell_ops")))
+    return df.withColumn("trend", side_balance(F.col("buy_ops"), F.col("sell_ops")))
 
 
 def _selloffs(min_ops: int, min_share: float) -> Callable[[DataFrame], DataFrame]:
