@@ -105,3 +105,10 @@ def test_empty_input_gives_empty_typed_results(spark, trades):
                signals.market_activity_report(empty), intervals.running_counts(empty),
                intervals.price_candles(empty)):
         assert df.count() == 0
+
+
+def test_key_projection_and_filters(trades):
+    assert activity.project_trade_keys(trades, "market_side").columns == ["market", "side"]
+    assert activity.filter_market(trades, "USD-BTC").count() == 5
+    assert activity.filter_side(activity.filter_market(trades, "USD-BTC"), "SELL").count() == 2
+    assert activity.filter_market(trades, "usd-btc").count() == 0
