@@ -112,3 +112,12 @@ def test_key_projection_and_filters(trades):
     assert activity.filter_market(trades, "USD-BTC").count() == 5
     assert activity.filter_side(activity.filter_market(trades, "USD-BTC"), "SELL").count() == 2
     assert activity.filter_market(trades, "usd-btc").count() == 0
+
+
+def test_watchlist_text_file_with_crlf(spark, scratch):
+    from tradeflow.sources.watchlist import read_watchlist_file
+    path = f"{scratch}/markets.txt"
+    with open(path, "wb") as f:
+        f.write(b"USD-BTC\r\nBTC-XRP\r\n\r\nUSD-BTC\r\nETH-ADA\r\n")
+    listed = watchlist_scan(read_watchlist_file(spark, path))
+    assert sorted(r["market"] for r in listed.collect()) == ["BTC-XRP", "ETH-ADA", "USD-BTC"]
