@@ -153,6 +153,12 @@ def live_selloff_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.final_selloff_alerts(spark, job.out)
 
 
+def live_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low, close per market and 20-second interval, all final."""
+    job = _run(spark, data_dir, "live_price_candles", windows.live_price_candles)
+    return windows.final_price_candles(spark, job.out)
+
+
 def history_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled feed computed by the streaming job over the response table."""
     out = run_folder(spark, "history_ingest_stream")
@@ -268,3 +274,10 @@ c AS (SELECT {_WINDOW_START} AS window_start, market, count(*)::BIGINT AS num_op
       FROM trades GROUP BY 1, 2)
 SELECT * FROM c WHERE num_ops >= 5 AND sell_ops * 10 >= 7 * num_ops
 """)
+
+LIVE_PRICE_CANDLES_SQL = _sql(f"""
+SELECT {_WINDOW_START} AS window_start, market,
+       arg_min(price, (ts, price)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, price)) AS close, count(*)::BIGINT AS num_ops
+FROM trades GROUP BY 1, 2
+""")

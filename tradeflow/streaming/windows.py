@@ -37,10 +37,14 @@ def _counts_per_window(trades: DataFrame, keys: list[str],
 def start_windowed(lines: DataFrame, keys: list[str], counts: dict[str, Column], out: str,
                    finish: Callable[[DataFrame], DataFrame] = lambda d: d,
                    delay: str = DEFAULT_DELAY, trigger: dict | None = None) -> LiveJob:
-    """Per-interval counts appended to ``out/windows`` once each window closes.
-
-    ``counts`` maps output names to count aggregates; ``finish`` adds derived
-    columns or filters closed windows (it must be row-wise).
+    """Per-interval aggregates appended to ``out/windows`` once each window
+    closes.
+
+    ``counts`` maps output names to aggregates (counts, or min/max); ``finish``
+    adds derived columns or filters closed windows (it must be row-wise and
+    keep the aggregate columns in their declared order: the state store holds
+    one aggregation buffer per output in that order, which open_windows reads
+    back by position).
     """
     trigger = trigger or DEFAULT_TRIGGER
     trades = accepted_trades(validate_lines(lines)).withWatermark("ts", delay)
@@ -52,10 +56,16 @@ def start_windowed(lines: DataFrame, keys: list[str], counts: dict[str, Column],
     return LiveJob(out, [q])
 
 
-def open_windows(spark: SparkSession, out: str, keys: list[str], counts: list[str]) -> DataFrame:
-    """Windows still held in the job's state (not yet emitted)."""
+def open_windows(spark: SparkSession, out: str, keys: list[str], counts: list[str],
+                 value_type: str | None = None) -> DataFrame:
+    """Windows still held in the job's state (not yet emitted).
+
+    The state value holds one aggregation buffer per output, in order; counts
+    are bigint unless ``value_type`` (a struct DDL over ``counts``) says
+    otherwise.
+    """
     state = spark.read.format("statestore").load(f"{out}/_checkpoints/windows")
-    value_type = "struct<" + ",".join(f"{c}:bigint" for c in counts) + ">"
+    value_type = value_type or "struct<" + ",".join(f"{c}:bigint" for c in counts) + ">"
     values = F.col("value").cast(value_type)
     return state.select(F.col("key.window.start").alias("window_start"),
                         *[F.col(f"key.{k}").alias(k) for k in keys],
@@ -63,10 +73,11 @@ def open_windows(spark: SparkSession, out: str, keys: list[str], counts: list[st
 
 
 def final_windows(spark: SparkSession, out: str, keys: list[str], counts: list[str],
-                  finish: Callable[[DataFrame], DataFrame] = lambda d: d) -> DataFrame:
+                  finish: Callable[[DataFrame], DataFrame] = lambda d: d,
+                  value_type: str | None = None) -> DataFrame:
     """Every window of a job whose input has ended: emitted plus open ones."""
     emitted = spark.read.parquet(f"{out}/windows")
-    return emitted.unionByName(finish(open_windows(spark, out, keys, counts)))
+    return emitted.unionByName(finish(open_windows(spark, out, keys, counts, value_type)))
 
 
 def _count_all() -> Column:
@@ -117,3 +128,32 @@ def final_selloff_alerts(spark: SparkSession, out: str, min_ops: int = 5,
                          min_share: float = 0.7) -> DataFrame:
     return final_windows(spark, out, ["market"], ["num_ops", "sell_ops"],
                          _selloffs(min_ops, min_share))
+
+
+_TS_PRICE = "struct<ts:timestamp,price:decimal(18,8)>"
+_CANDLE_STATE = (f"struct<_first:{_TS_PRICE},_last:{_TS_PRICE},high:decimal(18,8),"
+                 "low:decimal(18,8),num_ops:bigint>")
+
+
+def _candle_columns(df: DataFrame) -> DataFrame:
+    return df.select("window_start", "market", F.col("_first.price").alias("open"), "high",
+                     "low", F.col("_last.price").alias("close"), "num_ops")
+
+
+def live_price_candles(lines: DataFrame, out: str, **kw) -> LiveJob:
+    """Open, high, low, close and trade count per market and closed 20-second
+    interval. Open is the earliest trade (least price among equal times),
+    close the latest (greatest price among equal times): the minimum and
+    maximum of (ts, price). The sink keeps those raw aggregates;
+    final_price_candles shapes them."""
+    point = F.struct(F.col("ts"), F.col("price"))
+    return start_windowed(lines, ["market"], {"_first": F.min(point), "_last": F.max(point),
+                                              "high": F.max("price"), "low": F.min("price"),
+                                              "num_ops": _count_all()}, out, **kw)
+
+
+def final_price_candles(spark: SparkSession, out: str) -> DataFrame:
+    """Every candle of a job whose input has ended."""
+    return _candle_columns(final_windows(spark, out, ["market"],
+                                         ["_first", "_last", "high", "low", "num_ops"],
+                                         value_type=_CANDLE_STATE))
