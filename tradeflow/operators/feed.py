@@ -115,7 +115,7 @@ def with_element_stats(labelled: DataFrame) -> DataFrame:
 
 def responses_with_stats(responses: DataFrame) -> DataFrame:
     """Every distinct response, labelled, with element figures."""
-    return distinct_responses(add_element_stats(label_responses(responses)))
+    return add_element_stats(label_responses(distinct_responses(responses)))
 
 
 def with_cursor(stats: DataFrame, saved: DataFrame | None = None) -> DataFrame:
