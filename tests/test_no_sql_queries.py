@@ -1,4 +1,4 @@
-"""Registered jobs without reference SQL, checked by brute force over the
+"""Registered jobs without a SQL statement, checked by brute force over the
 real tables."""
 
 from pyspark.sql import functions as F

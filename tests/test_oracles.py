@@ -1,6 +1,6 @@
-"""Every job with reference SQL equals that SQL in DuckDB over the same
-tables: on the small scale and on the table copy with nulls, repeated rows
-and repeated keys."""
+"""Every job with a SQL statement of its result equals that SQL, run in
+DuckDB over the same tables: on the small scale and on the table copy with
+nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -32,7 +32,7 @@ def test_every_job_with_sql_is_covered():
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_its_sql(spark, scale, name, job, sql):
     folder = data_dir(scale)
     found = diff(job(spark, folder), folder, sql)
     assert found is None, found

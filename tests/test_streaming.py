@@ -54,7 +54,7 @@ def test_snapshots_equal_batch_rankings(spark, scratch):
     for k, rows in enumerate(files):
         _land(spark, landing, k, rows)
     lines = read_line_stream(spark, f"{landing}/*", max_files_per_trigger=1)
-    job = live.live_top_markets(lines, os.path.join(scratch, "q1"), trigger=ONCE)
+    job = live.live_top_markets(lines, os.path.join(scratch, "ranking"), trigger=ONCE)
     job.await_termination()
     snaps = job.snapshots(spark)
     assert sorted(r[0] for r in snaps.select("batch_id").distinct().collect()) == [0, 1, 2]
@@ -64,7 +64,7 @@ def test_snapshots_equal_batch_rankings(spark, scratch):
         got = [(r["market"], r["num_operations"]) for r in
                snaps.where(F.col("batch_id") == k).orderBy("rank").collect()]
         assert got == want
-    quarantined = spark.read.parquet(os.path.join(scratch, "q1", "quarantine")).count()
+    quarantined = spark.read.parquet(os.path.join(scratch, "ranking", "quarantine")).count()
     assert quarantined == sum(1 for rows in files for v, _ in rows if v.count(",") < 4)
 
 

@@ -34,13 +34,13 @@ def _run(spark: SparkSession, data_dir: str, name: str, start) -> live.LiveJob:
 
 
 def live_top_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Q1 live: final snapshot of the ten markets with the most trades."""
+    """Live market ranking: final snapshot of the ten markets with the most trades."""
     job = _run(spark, data_dir, "live_top_markets", live.live_top_markets)
     return job.latest_snapshot(spark).orderBy("rank").select("market", "num_operations")
 
 
 def live_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every published Q1 snapshot with its batch id and batch time."""
+    """Every published market-ranking snapshot with its batch id and batch time."""
     job = _run(spark, data_dir, "live_snapshot_log", live.live_top_markets)
     return (job.snapshots(spark)
             .select("batch_id", "batch_time", "rank", "market", "num_operations")
@@ -48,7 +48,7 @@ def live_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_side_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Q2 live: final ranking of trade counts per side."""
+    """Live side ranking: final ranking of trade counts per side."""
     job = _run(spark, data_dir, "live_side_ranking", live.live_side_ranking)
     return (job.latest_snapshot(spark).select("operation_type", "count_operation")
             .orderBy(F.desc("count_operation"), "operation_type"))
@@ -56,7 +56,7 @@ def live_side_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_top_price_levels(spark: SparkSession, data_dir: str,
                           market: str = DEFAULT_MARKET) -> DataFrame:
-    """Q3 live for one market: its five most frequent BUY and SELL levels."""
+    """Live price levels of one market: its five most frequent BUY and SELL levels."""
     job = _run(spark, data_dir, "live_top_price_levels",
                lambda ln, out, **kw: live.live_top_price_levels(ln, out, market, **kw))
     return (job.latest_snapshot(spark).select("market", "op", "price", "num_ops")
@@ -64,7 +64,7 @@ def live_top_price_levels(spark: SparkSession, data_dir: str,
 
 
 def live_top_market_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Q4 live: the ten busiest market and side pairs since start."""
+    """Live pair ranking: the ten busiest market and side pairs since start."""
     job = _run(spark, data_dir, "live_top_market_sides", live.live_top_market_sides)
     return job.latest_snapshot(spark).orderBy("rank").select("market", "op", "num_ops")
 
@@ -103,7 +103,7 @@ def live_latest_trades(spark: SparkSession, data_dir: str,
 
 def live_top_price_levels_sketch(spark: SparkSession, data_dir: str,
                                  market: str = DEFAULT_MARKET) -> DataFrame:
-    """Q3 live with bounded state: approximate top levels per side."""
+    """Live price levels with bounded state: approximate top levels per side."""
     job = _run(spark, data_dir, "live_top_price_levels_sketch",
                lambda ln, out, **kw: live.live_top_price_levels_sketch(ln, out, market, **kw))
     return job.latest_snapshot(spark).select("market", "op", "price", "num_ops")

@@ -121,7 +121,7 @@ def _count(alias: str):
 
 
 def live_top_markets(lines: DataFrame, out: str, n: int = 10, **kw) -> LiveJob:
-    """Q1 live: the n markets with the most trades since start."""
+    """The n markets with the most trades since start."""
     return start_ranking(
         lines, lambda t: t.groupBy("market").agg(_count("num_operations")),
         lambda s: _rank_rows(s, [F.desc("num_operations"), F.asc("market")], n), out, **kw)
@@ -140,7 +140,7 @@ def _rank_rows(totals: DataFrame, order: list, n: int | None) -> DataFrame:
 
 
 def live_side_ranking(lines: DataFrame, out: str, **kw) -> LiveJob:
-    """Q2 live: trades per side value since start, all sides ranked."""
+    """Trades per side value since start, all sides ranked."""
     return start_ranking(
         lines, lambda t: t.groupBy(F.col("side").alias("operation_type")).agg(_count("count_operation")),
         lambda s: _rank_rows(s, [F.desc("count_operation"), F.asc("operation_type")], None),
@@ -148,7 +148,7 @@ def live_side_ranking(lines: DataFrame, out: str, **kw) -> LiveJob:
 
 
 def live_top_market_sides(lines: DataFrame, out: str, n: int = 10, **kw) -> LiveJob:
-    """Q4 live: the n busiest (market, side) pairs since start."""
+    """The n busiest (market, side) pairs since start."""
     return start_ranking(
         lines, lambda t: t.groupBy("market", F.col("side").alias("op")).agg(_count("num_ops")),
         lambda s: _rank_rows(s, [F.desc("num_ops"), F.asc("market"), F.asc("op")], n),
@@ -156,7 +156,7 @@ def live_top_market_sides(lines: DataFrame, out: str, n: int = 10, **kw) -> Live
 
 
 def live_top_price_levels(lines: DataFrame, out: str, market: str, n: int = 5, **kw) -> LiveJob:
-    """Q3 live: one market's n most frequent BUY and SELL price levels.
+    """One market's n most frequent BUY and SELL price levels since start.
 
     Only the market's levels are state; ranking per side is a window over
     the totals in each batch.
@@ -301,7 +301,8 @@ def live_latest_trades(lines: DataFrame, out: str, market: str, n: int = 5, **kw
 
 def live_top_price_levels_sketch(lines: DataFrame, out: str, market: str, n: int = 5,
                                  counters: int = SKETCH_COUNTERS, **kw) -> LiveJob:
-    """Q3 live with bounded memory: Misra-Gries counters per side.
+    """One market's frequent BUY and SELL levels with bounded memory:
+    Misra-Gries counters per side.
 
     State is at most ``counters`` levels per side whatever the number of
     distinct prices; each estimate is below the true count by at most
