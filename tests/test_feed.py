@@ -137,3 +137,30 @@ def test_stream_equals_batch_across_batches_and_restart(spark, scratch):
     outcomes = spark.read.parquet(os.path.join(out, "outcomes"))
     assert outcomes.count() == len(POLLS)
     assert outcomes.select(F.max("batch_id")).first()[0] >= 2
+
+
+def test_ingest_job_writes_feed_quarantine_outcomes_and_cursors(spark, scratch):
+    from tradeflow.plans.feed_jobs import ingest_responses
+    from tradeflow.sources import store
+
+    bad_body = json.dumps({"result": [{"OrderType": "BUY", "Price": None, "Quantity": 1.0,
+                                       "TimeStamp": "2024-01-01T00:00:01"}]})
+    extra = [(1, "USD-AAA", 503, "<html>", T0), (4, "USD-BTC", 200, bad_body, T0),
+             (1, "USD-XXX", 200, _body([99]), T0)]  # USD-XXX is not listed
+    responses = _responses(spark, extra=extra)
+    listed = spark.createDataFrame([("USD-BTC",), ("USD-ETH",), ("USD-AAA",)], "market string")
+    saved = spark.createDataFrame([("USD-ETH", T0 + dt.timedelta(seconds=60)), ("USD-ZZZ", T0)],
+                                  "market string, cursor_ts timestamp")
+    out = os.path.join(scratch, "ingest")
+    ingest_responses(responses, listed, out, saved_cursors=saved)
+    feed_rows = spark.read.parquet(os.path.join(out, "feed"))
+    assert _kept(feed_rows) == {k: v for k, v in KEPT.items() if k[1] == "USD-BTC"}
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [(r["poll_id"], r["market"], r["reason"]) for r in quarantine] == [(4, "USD-BTC", "bad_price")]
+    outcomes = {(r["poll_id"], r["market"]): r["outcome"] for r in
+                spark.read.parquet(os.path.join(out, "outcomes")).collect()}
+    assert outcomes[(1, "USD-AAA")] == "http_error" and outcomes[(1, "USD-XXX")] == "ok"
+    cursors = {r["market"]: r["cursor_ts"] for r in store.read_latest(spark, os.path.join(out, "cursors")).collect()}
+    assert cursors == {"USD-BTC": dt.datetime(2024, 1, 1, 0, 0, 50),
+                       "USD-ETH": dt.datetime(2024, 1, 1, 0, 1, 0),
+                       "USD-ZZZ": dt.datetime(2024, 1, 1)}
