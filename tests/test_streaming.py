@@ -76,6 +76,7 @@ def test_restart_continues_totals(spark, scratch):
         _land(spark, landing, k, files[k])
     lines = read_line_stream(spark, f"{landing}/*")
     live.live_market_totals(lines, out, trigger=ONCE).await_termination()
+    assert live.compact_totals(spark, out, ["market"], "total_ops") >= 0
     _land(spark, landing, 2, files[2])
     lines = read_line_stream(spark, f"{landing}/*")
     live.live_market_totals(lines, out, trigger=ONCE).await_termination()

@@ -32,6 +32,7 @@ from tradeflow.operators import activity, approx, signals
 from tradeflow.operators.validation import accepted_trades, rejected_lines, validate_lines
 from tradeflow.schemas import VOLUME
 from tradeflow.sources.archive import ARCHIVE_OPTIONS, archive_rows, encode_trade_lines
+from tradeflow.sources import store
 from tradeflow.sources.store import write_batch
 from tradeflow.streaming.state import batch_time_column, latest_batch, save_state, state_before
 
@@ -236,12 +237,31 @@ def start_totals_table(lines: DataFrame, keys: Sequence, total: str, out: str,
 
 
 def current_totals(spark: SparkSession, out: str, keys: Sequence[str], total: str) -> DataFrame:
-    """The totals table of start_totals_table: newest total per key."""
-    changes = spark.read.parquet(f"{out}/changes")
+    """The totals table of start_totals_table: newest total per key.
+
+    Reads the newest compacted base (if any) plus the changes of later
+    batches, so the cost follows the changes since the last compaction.
+    """
+    changes = spark.read.parquet(f"{out}/changes").select(*keys, total, "batch_id")
+    base = store.read_latest(spark, f"{out}/base")
+    if base is not None:
+        upto = base.agg(F.max("upto_batch")).first()[0]
+        changes = (base.select(*keys, total, F.col("upto_batch").cast("int").alias("batch_id"))
+                   .unionByName(changes.where(F.col("batch_id") > upto)))
     newest = F.max_by(F.col(total), F.col("batch_id"))
     return changes.groupBy(*keys).agg(newest.alias(total))
 
 
+def compact_totals(spark: SparkSession, out: str, keys: Sequence[str], total: str) -> int:
+    """Fold the change log up to its newest batch into a new committed base
+    version of the totals table; change folders are left in place. Returns
+    the batch id the base covers."""
+    upto = spark.read.parquet(f"{out}/changes").agg(F.max("batch_id")).first()[0]
+    current = current_totals(spark, out, keys, total)
+    store.replace(spark, current.withColumn("upto_batch", F.lit(upto).cast("long")), f"{out}/base")
+    return int(upto)
+
+
 def live_market_totals(lines: DataFrame, out: str, **kw) -> LiveJob:
     """Trade totals since start for every market, kept as a table."""
     return start_totals_table(lines, ["market"], "total_ops", out, **kw)
