@@ -8,11 +8,14 @@ expose one step each, or a report on how the polling loses or repeats trades.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.operators import feed
 from tradeflow.operators.joins import broadcast_if_small
+from tradeflow.schemas import POLLED
 from tradeflow.session import run_folder
 from tradeflow.sources import store, tables
 from tradeflow.sources.watchlist import listed_markets
@@ -64,26 +67,35 @@ def feed_health_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_responses(responses: DataFrame, listed: DataFrame, out: str,
-                     saved_cursors: DataFrame | None = None) -> None:
-    """One run of the history feed over saved responses.
+                     saved_cursors: DataFrame | None = None, run_id: str | None = None) -> str:
+    """One run of the history feed over saved responses; returns the run id.
 
     Writes under ``out``: ``outcomes`` (every response labelled),
     ``quarantine`` (rejected elements of used responses, with reason),
-    ``feed`` (kept trades, appended) and ``cursors`` (versioned, replaced
-    atomically: per market the newest of the saved and the new cursor).
+    ``feed`` (kept trades) and ``cursors`` (versioned, replaced atomically:
+    per market the newest of the saved and the new cursor). The first three
+    get one ``run_id=`` partition per run, so the feed table grows by
+    appending runs, and retrying a failed run with the same id replaces its
+    partial output instead of adding to it. Cursors are committed last: the
+    next run starts from them only if this one finished.
     Labelled responses are persisted because four outputs read them.
     """
+    run_id = run_id or uuid.uuid4().hex[:12]
+
+    def write(df: DataFrame, table: str) -> None:
+        df.write.mode("overwrite").parquet(f"{out}/{table}/run_id={run_id}")
+
     spark = responses.sparkSession
     labelled = feed.responses_with_stats(responses).persist()
     try:
-        (labelled.select("poll_id", "market", "status_code", "outcome", "n_trades")
-         .write.mode("append").parquet(f"{out}/outcomes"))
+        write(labelled.select("poll_id", "market", "status_code", "outcome", "n_trades"),
+              "outcomes")
         used = labelled.join(broadcast_if_small(listed.select("market").distinct()),
                              on="market", how="left_semi")
         stats = used.where(F.col("outcome") == "ok")
-        feed.rejected_elements(stats).write.mode("append").parquet(f"{out}/quarantine")
+        write(feed.rejected_elements(stats), "quarantine")
         cursored = feed.with_cursor(stats, saved_cursors)
-        feed.kept_trades(cursored).write.mode("append").parquet(f"{out}/feed")
+        write(feed.kept_trades(cursored), "feed")
         new = (stats.where(F.col("newest_ts").isNotNull()).groupBy("market")
                .agg(F.max("newest_ts").alias("cursor_ts")))
         previous = store.read_latest(spark, f"{out}/cursors")
@@ -94,6 +106,7 @@ def ingest_responses(responses: DataFrame, listed: DataFrame, out: str,
         store.replace(spark, merged, f"{out}/cursors")
     finally:
         labelled.unpersist()
+    return run_id
 
 
 def history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +114,7 @@ def history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "history_ingest")
     listed = listed_markets(tables.watchlist_lines(spark, data_dir))
     ingest_responses(_responses(spark, data_dir), listed, out)
-    return spark.read.parquet(f"{out}/feed")
+    return spark.read.parquet(f"{out}/feed").select(*POLLED.fieldNames())
 
 
 def history_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +123,7 @@ def history_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = listed_markets(tables.watchlist_lines(spark, data_dir))
     ingest_responses(_responses(spark, data_dir), listed, out,
                      saved_cursors=tables.feed_cursors(spark, data_dir))
-    return spark.read.parquet(f"{out}/feed")
+    return spark.read.parquet(f"{out}/feed").select(*POLLED.fieldNames())
 
 
 def cursor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,13 +64,14 @@ def line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "value", "received_at", "market", "side", "price", "quantity", "ts", "reason")
 
 
-def run_line_validation(validated: DataFrame, out: str) -> None:
-    """Write validated lines in one pass under ``out/lines``, split by outcome:
-    ``kind=trades`` is the typed table of accepted lines and
-    ``kind=quarantine`` holds rejected lines with their reason."""
+def run_line_validation(validated: DataFrame, out: str, run_id: str = "1") -> None:
+    """Write validated lines in one pass under ``out/lines/run_id=<id>``,
+    split by outcome: ``kind=trades`` is the typed table of accepted lines and
+    ``kind=quarantine`` holds rejected lines with their reason. Retrying a
+    run with the same id replaces its partial output."""
     kind = F.when(F.col("reason").isNull(), F.lit("trades")).otherwise(F.lit("quarantine"))
-    (validated.withColumn("kind", kind).write.mode("append").partitionBy("kind")
-     .parquet(f"{out}/lines"))
+    (validated.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind")
+     .parquet(f"{out}/lines/run_id={run_id}"))
 
 
 LINE_VALIDATION_SQL = "WITH " + VALIDATED_LINES_CTE + "SELECT * FROM validated"
