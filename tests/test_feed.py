@@ -164,3 +164,14 @@ def test_ingest_job_writes_feed_quarantine_outcomes_and_cursors(spark, scratch):
     assert cursors == {"USD-BTC": dt.datetime(2024, 1, 1, 0, 0, 50),
                        "USD-ETH": dt.datetime(2024, 1, 1, 0, 1, 0),
                        "USD-ZZZ": dt.datetime(2024, 1, 1)}
+
+
+def test_retried_ingest_run_replaces_its_output(spark, scratch):
+    from tradeflow.plans.feed_jobs import ingest_responses
+
+    listed = spark.createDataFrame([("USD-BTC",), ("USD-ETH",)], "market string")
+    out = os.path.join(scratch, "ingest")
+    first = ingest_responses(_responses(spark), listed, out, run_id="r1")
+    ingest_responses(_responses(spark), listed, out, run_id=first)
+    assert _kept(spark.read.parquet(os.path.join(out, "feed"))) == KEPT
+    assert spark.read.parquet(os.path.join(out, "outcomes")).count() == len(POLLS)

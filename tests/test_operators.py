@@ -82,3 +82,15 @@ def test_versioned_table_replace(spark, scratch):
     # A version written without its commit row (a failed run) is never read.
     spark.createDataFrame([("A", 99)], "market string, v long").write.parquet(f"{root}/v=3")
     assert [tuple(r) for r in store.read_latest(spark, root).collect()] == [("A", 2)]
+
+
+def test_count_families_add_up(spark):
+    from tradeflow.operators import activity
+    trades = tables.trade_history(spark, data_dir("odd"))
+    total = trades.count()
+    by_market = activity.count_by_market(trades).agg(F.sum("num_operations")).first()[0]
+    by_side = activity.count_by_side(trades).agg(F.sum("count_operation")).first()[0]
+    by_pair = activity.count_by_market_side(trades).agg(F.sum("num_ops")).first()[0]
+    null_sides = trades.where("side IS NULL").count()
+    assert by_market == total
+    assert by_side == by_pair == total - null_sides
