@@ -4,7 +4,9 @@ Each job streams the ``trade_lines`` table (as a file source, so a restart on
 the checkpoint is exact), processes everything available, and returns its
 final result: the last published snapshot, the totals table, or the emitted
 and finally closed windows. Run folders live under the session's checkpoint
-folder. The ``*_SQL`` constants state each final result in DuckDB SQL.
+folder. Streaming queries run without adaptive execution, so each run fixes
+its shuffle and state partitions to the cores available. The ``*_SQL``
+constants state each final result in DuckDB SQL.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.plans.line_reports import LISTED_CTE, VALIDATED_LINES_CTE
-from tradeflow.session import run_folder
+from tradeflow.session import default_stream_partitions, run_folder, stream_partitions
 from tradeflow.sources import tables
 from tradeflow.sources.lines import one_file_glob, read_line_stream
 from tradeflow.sources.watchlist import listed_markets
@@ -28,7 +30,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str, name: str, start) -> live.LiveJob:
-    job = start(_lines(spark, data_dir), run_folder(spark, name), trigger=ONCE)
+    with stream_partitions(spark, default_stream_partitions(spark)):
+        job = start(_lines(spark, data_dir), run_folder(spark, name), trigger=ONCE)
     job.await_termination()
     return job
 
@@ -165,7 +168,8 @@ def history_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = feed_stream.read_response_stream(
         spark, one_file_glob(tables.table_path(data_dir, tables.HISTORY_RESPONSES)))
     listed = listed_markets(tables.watchlist_lines(spark, data_dir))
-    job = feed_stream.start_history_ingest_stream(responses, listed, out, trigger=ONCE)
+    with stream_partitions(spark, default_stream_partitions(spark)):
+        job = feed_stream.start_history_ingest_stream(responses, listed, out, trigger=ONCE)
     job.await_termination()
     return feed_stream.read_feed(spark, out)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +72,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tradeflow/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Shuffle and state partitions for streaming queries started inside.
+
+    A streaming query copies the session settings when it starts and runs
+    without adaptive execution, so its shuffles (and its state store, fixed
+    by the first checkpoint) keep this partition count for good. The
+    caller's setting is restored afterwards.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def default_stream_partitions(spark: SparkSession) -> int:
+    """One partition per core the session can use."""
+    return max(1, spark.sparkContext.defaultParallelism)
