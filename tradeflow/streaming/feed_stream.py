@@ -38,6 +38,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, listed: DataFrame, out: str) -
     spark = batch.sparkSession
     labelled = feed.add_element_stats(feed.label_responses(batch)).persist()
     try:
+        if labelled.isEmpty():
+            # Watermark-only batches bring no responses; cursors carry over.
+            return
         write_batch(labelled.select("poll_id", "market", "status_code", "outcome", "n_trades"),
                     f"{out}/outcomes", batch_id)
         used = labelled.join(broadcast_if_small(listed.select("market").distinct()),
