@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradeflow.operators import feed
 from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.schemas import POLLED
-from tradeflow.session import run_folder
+from tradeflow.session import checkpoint_root, run_folder
 from tradeflow.sources import store, tables
 from tradeflow.sources.watchlist import listed_markets
 
@@ -78,7 +78,6 @@ def ingest_responses(responses: DataFrame, listed: DataFrame, out: str,
     appending runs, and retrying a failed run with the same id replaces its
     partial output instead of adding to it. Cursors are committed last: the
     next run starts from them only if this one finished.
-    Labelled responses are persisted because four outputs read them.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
 
@@ -86,26 +85,26 @@ def ingest_responses(responses: DataFrame, listed: DataFrame, out: str,
         df.write.mode("overwrite").parquet(f"{out}/{table}/run_id={run_id}")
 
     spark = responses.sparkSession
-    labelled = feed.responses_with_stats(responses).persist()
-    try:
-        write(labelled.select("poll_id", "market", "status_code", "outcome", "n_trades"),
-              "outcomes")
-        used = labelled.join(broadcast_if_small(listed.select("market").distinct()),
-                             on="market", how="left_semi")
-        stats = used.where(F.col("outcome") == "ok")
-        write(feed.rejected_elements(stats), "quarantine")
-        cursored = feed.with_cursor(stats, saved_cursors)
-        write(feed.kept_trades(cursored), "feed")
-        new = (stats.where(F.col("newest_ts").isNotNull()).groupBy("market")
-               .agg(F.max("newest_ts").alias("cursor_ts")))
-        previous = store.read_latest(spark, f"{out}/cursors")
-        if saved_cursors is not None:
-            base = saved_cursors.select("market", "cursor_ts")
-            previous = base if previous is None else feed.merge_cursors(previous, base)
-        merged = new if previous is None else feed.merge_cursors(previous, new)
-        store.replace(spark, merged, f"{out}/cursors")
-    finally:
-        labelled.unpersist()
+    checkpoint_root(spark)
+    # Four outputs read the parsed responses: materialise them once in the
+    # shared checkpoint folder (survives executor loss, cuts the lineage).
+    labelled = feed.responses_with_stats(responses).checkpoint()
+    write(labelled.select("poll_id", "market", "status_code", "outcome", "n_trades"),
+          "outcomes")
+    used = labelled.join(broadcast_if_small(listed.select("market").distinct()),
+                         on="market", how="left_semi")
+    stats = used.where(F.col("outcome") == "ok")
+    write(feed.rejected_elements(stats), "quarantine")
+    cursored = feed.with_cursor(stats, saved_cursors)
+    write(feed.kept_trades(cursored), "feed")
+    new = (stats.where(F.col("newest_ts").isNotNull()).groupBy("market")
+           .agg(F.max("newest_ts").alias("cursor_ts")))
+    previous = store.read_latest(spark, f"{out}/cursors")
+    if saved_cursors is not None:
+        base = saved_cursors.select("market", "cursor_ts")
+        previous = base if previous is None else feed.merge_cursors(previous, base)
+    merged = new if previous is None else feed.merge_cursors(previous, new)
+    store.replace(spark, merged, f"{out}/cursors")
     return run_id
 
 
