@@ -255,11 +255,13 @@ def late_trade_report(responses: DataFrame) -> DataFrame:
     semi join on the full key including poll_id, so the copies of a trade
     that repeats in every poll are spread over tasks rather than grouped.
     """
-    c = with_cursor(used_response_stats(responses)).where(F.col("n_valid") > 0)
-    elements = explode_elements(c, "cursor_ts").where(F.col("reason").isNull())
+    stats = used_response_stats(responses).where(F.col("n_valid") > 0)
     trade = ["market", "side", "price", "quantity", "ts"]
-    first_seen = elements.groupBy(*trade).agg(F.min("poll_id").alias("poll_id"))
-    late = elements.where(F.col("cursor_ts").isNotNull() & (F.col("ts") <= F.col("cursor_ts")))
+    valid = explode_elements(stats).where(F.col("reason").isNull())
+    first_seen = valid.groupBy(*trade).agg(F.min("poll_id").alias("poll_id"))
+    elements = explode_elements(with_cursor(stats), "cursor_ts")
+    late = elements.where(F.col("reason").isNull() & F.col("cursor_ts").isNotNull()
+                          & (F.col("ts") <= F.col("cursor_ts")))
     return (late.join(first_seen, on=[*trade, "poll_id"], how="left_semi")
             .select("poll_id", "market", "pos", "ts", "cursor_ts"))
 
