@@ -15,6 +15,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]")
                .appName("tradeflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
