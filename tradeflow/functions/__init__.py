@@ -1,0 +1 @@
+"""Column rules: parsing trade text, quote currency, UTC day, interval start, labels."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators shared by batch and streaming jobs."""
