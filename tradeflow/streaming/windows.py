@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradeflow.functions.labels import side_balance
 from tradeflow.operators.intervals import is_selloff
@@ -66,6 +67,11 @@ def open_windows(spark: SparkSession, out: str, keys: list[str], counts: list[st
     """
     state = spark.read.format("statestore").load(f"{out}/_checkpoints/windows")
     value_type = value_type or "struct<" + ",".join(f"{c}:bigint" for c in counts) + ">"
+    expected = [f.dataType for f in T.StructType.fromDDL(value_type[len("struct<"):-1]).fields]
+    stored = [f.dataType for f in state.schema["value"].dataType.fields]
+    if [t.simpleString() for t in stored] != [t.simpleString() for t in expected]:
+        raise ValueError(f"window state holds {stored}, expected {expected}: the aggregates "
+                         "must stay in their declared order")
     values = F.col("value").cast(value_type)
     return state.select(F.col("key.window.start").alias("window_start"),
                         *[F.col(f"key.{k}").alias(k) for k in keys],
