@@ -94,3 +94,13 @@ def test_count_families_add_up(spark):
     null_sides = trades.where("side IS NULL").count()
     assert by_market == total
     assert by_side == by_pair == total - null_sides
+
+
+def test_turnover_beyond_exact_range_falls_back_to_double(spark):
+    from tradeflow.operators import signals
+    big = Decimal("9999999999.99999999")
+    rows = [("USD-BIG", "BUY", big, big, None)] * 200 + [("USD-SMALL", "BUY", Decimal("2"), Decimal("3"), None)]
+    df = spark.createDataFrame(rows, "market string, side string, price decimal(18,8), quantity decimal(18,8), ts timestamp")
+    got = {r["market"]: r["turnover"] for r in signals.market_turnover(df).collect()}
+    assert got["USD-SMALL"] == 6.0
+    assert abs(got["USD-BIG"] - 200 * float(big) ** 2) <= 1e-9 * got["USD-BIG"]

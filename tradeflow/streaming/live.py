@@ -206,7 +206,7 @@ def live_side_volume(lines: DataFrame, out: str, **kw) -> LiveJob:
 def live_top_turnover(lines: DataFrame, out: str, n: int = 10, **kw) -> LiveJob:
     """Markets ranked by turnover since start within each quote currency."""
     def aggregate(t: DataFrame) -> DataFrame:
-        return t.groupBy("market").agg(F.sum(F.col("price") * F.col("quantity")).alias("_t"))
+        return t.groupBy("market").agg(signals.turnover_sum().alias("_t"))
 
     def finish(s: DataFrame) -> DataFrame:
         turnover = s.select(quote_of(F.col("market")).alias("quote"), "market",
