@@ -25,7 +25,7 @@ from tradeflow.functions.parsing import parse_decimal, parse_utc_timestamp
 from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.operators.scan import running_aggregate
 from tradeflow.operators.validation import field_reason
-from tradeflow.schemas import RESPONSE_BODY
+from tradeflow.schemas import RESULT_ELEMENT
 
 OUTCOMES = ("ok", "http_error", "no_result", "empty_result")
 # Polls per block of the running cursor: bounds the rows one task scans for a
@@ -62,8 +62,7 @@ def label_responses(responses: DataFrame) -> DataFrame:
     empty_result responses.
     """
     body = F.col("body")
-    result = F.from_json(body, RESPONSE_BODY).getField("result")
-    labelled = responses.withColumn("result", result)
+    labelled = _parsed_once(responses, result=_result_elements(body))
     outcome = (F.when(F.col("status_code") != 200, F.lit("http_error"))
                .when(body.isNull() | ~body.rlike(r"^\s*\{") | F.col("result").isNull(),
                      F.lit("no_result"))
@@ -74,6 +73,28 @@ def label_responses(responses: DataFrame) -> DataFrame:
     return labelled.withColumn("n_trades", n_trades.cast("int"))
 
 
+def _parsed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-element ``inline``: filters on them can't move
+    below it, so their expressions are evaluated once per row."""
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def _result_elements(body: Column) -> Column:
+    """The elements of a body's ``result`` as text fields; null unless the body
+    is one JSON object whose ``result`` is an array.
+
+    Numbers keep all their digits. An element that is no object has null
+    fields and leaves the others alone. The body is parsed inside brackets, so
+    that text after the object makes it invalid.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+    elements = F.try_variant_get(whole, "$[0].result", "array<variant>")
+    fields = [f.name for f in RESULT_ELEMENT.fields]
+    return F.when(alone, F.transform(elements, lambda e: F.struct(
+        *[F.try_variant_get(e, f"$.{name}", "string").alias(name) for name in fields])))
+
+
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """(poll_id, market, status_code, outcome, n_trades), one per response."""
     return (label_responses(distinct_responses(responses))
@@ -100,7 +121,7 @@ def add_element_stats(labelled: DataFrame) -> DataFrame:
     ``_vts`` (valid element times, null for rejects), ``newest_ts``,
     ``oldest_ts``, ``n_valid`` and ``n_rejected``."""
     ok = F.col("outcome") == "ok"
-    stats = labelled.withColumn("_vts", F.when(ok, F.transform("result", _valid_ts)))
+    stats = _parsed_once(labelled, _vts=F.when(ok, F.transform("result", _valid_ts)))
     n_valid = F.size(F.filter("_vts", lambda t: t.isNotNull()))
     return (stats.withColumn("newest_ts", F.array_max("_vts"))
             .withColumn("oldest_ts", F.array_min("_vts"))

@@ -43,10 +43,6 @@ RESULT_ELEMENT = T.StructType([
     T.StructField("Quantity", T.StringType()),
     T.StructField("TimeStamp", T.StringType()),
 ])
-RESPONSE_BODY = T.StructType([
-    T.StructField("result", T.ArrayType(RESULT_ELEMENT)),
-])
-
 # Saved newest-trade time per market.
 CURSORS = T.StructType([
     T.StructField("market", T.StringType()),
