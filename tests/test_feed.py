@@ -175,3 +175,42 @@ def test_retried_ingest_run_replaces_its_output(spark, scratch):
     ingest_responses(_responses(spark), listed, out, run_id=first)
     assert _kept(spark.read.parquet(os.path.join(out, "feed"))) == KEPT
     assert spark.read.parquet(os.path.join(out, "outcomes")).count() == len(POLLS)
+
+
+def test_bodies_keep_digits_and_good_elements(spark):
+    good = {"OrderType": "BUY", "Price": 1.5, "Quantity": 2, "TimeStamp": "2024-01-01T00:00:05"}
+    exact = json.dumps({"result": [good]}).replace("1.5", "1234567890.12345678")
+    rows = [(1, "A", 200, exact, T0), (1, "B", 200, json.dumps({"result": [5, None, good]}), T0),
+            (1, "C", 200, json.dumps({"result": [good]}) + " junk", T0),
+            (1, "D", 200, json.dumps({"result": [good]}) + "," + json.dumps({}), T0),
+            (1, "E", 200, json.dumps({"result": {"Price": 1}}), T0), (1, "F", 200, "[]", T0)]
+    df = spark.createDataFrame(rows, RESPONSES)
+    found = {r["market"]: (r["outcome"], r["n_trades"]) for r in feed.response_outcomes(df).collect()}
+    assert found == {"A": ("ok", 1), "B": ("ok", 3), **dict.fromkeys("CDEF", ("no_result", None))}
+    trades = {r["market"]: (str(r["price"]), r["pos"]) for r in feed.incremental_trades(df).collect()}
+    assert trades == {"A": ("1234567890.12345678", 0), "B": ("1.50000000", 2)}
+
+
+def test_stream_keeps_old_and_late_responses(spark, scratch):
+    """A response fetched days earlier counts; a copy counts once; a poll that
+    arrives after a newer one is set aside."""
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    listed = spark.createDataFrame([("M",), ("N",)], "market string")
+    spark.createDataFrame([], RESPONSES).write.parquet(source)
+
+    def run():
+        job = feed_stream.start_history_ingest_stream(feed_stream.read_response_stream(spark, source), listed, out,
+                                                      {"availableNow": True})
+        job.await_termination()
+
+    run()
+    assert feed_stream.read_feed(spark, out).count() == 0
+    early = T0 - dt.timedelta(days=5)
+    first = [(2, "M", 200, _body([10]), T0), (4, "N", 200, _body([10]), T0)]
+    second = [(2, "M", 200, _body([10]), T0), (3, "M", 200, _body([20, 10]), early), (3, "N", 200, _body([5]), early)]
+    for rows in (first, second):
+        spark.createDataFrame(rows, RESPONSES).coalesce(1).write.mode("append").parquet(source)
+        run()
+    assert _kept(feed_stream.read_feed(spark, out)) == {(2, "M"): [10], (3, "M"): [20], (4, "N"): [10]}
+    late = spark.read.parquet(f"{out}/late_responses").select("market", "poll_id").collect()
+    assert [tuple(r) for r in late] == [("N", 3)]

@@ -1,13 +1,13 @@
 """The history feed as a streaming job over arriving response files.
 
-Stored copies of a response are removed by Spark's streaming deduplication
-within a watermark on fetch time. Each micro-batch then runs the batch feed
-rules (operators.feed) with one cursor per market carried between batches
-as a small batch-numbered state table in the checkpoint folder: batch N
-starts from the cursors saved by the newest earlier batch, so a replay after
-a failure sees the same cursors and writes the same rows. Polls must arrive
-in rising poll_id order across micro-batches; inside a micro-batch any row
-order is fine, since the cursor scan orders polls itself.
+Each micro-batch runs the batch feed rules (operators.feed) with one row per
+market carried between batches as a small batch-numbered state table in the
+checkpoint folder: the cursor and the newest poll seen. Batch N starts from the
+state saved by the newest earlier batch, so a replay after a failure writes the
+same rows. Inside a micro-batch any row order is fine, since the cursor scan
+orders polls itself. A poll that is not newer than its market's newest one is
+either a copy of a response already used, which counts once, or arrived out of
+order: that goes to the late_responses table. No response is dropped for its age.
 """
 
 from __future__ import annotations
@@ -17,15 +17,12 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators import feed
 from tradeflow.operators.joins import broadcast_if_small
+from tradeflow.schemas import POLLED
 from tradeflow.sources.tables import read_responses
 from tradeflow.sources.store import write_batch
 from tradeflow.streaming.live import DEFAULT_TRIGGER, LiveJob
 from tradeflow.streaming.state import save_state, state_before
 
-# How long a stored copy of a response may lag the first copy (fetch time).
-COPY_DELAY = "1 day"
-
-
 def read_response_stream(spark: SparkSession, path: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Saved responses arriving as Parquet files under ``path``."""
@@ -34,39 +31,47 @@ def read_response_stream(spark: SparkSession, path: str,
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, listed: DataFrame, out: str) -> None:
-    """Run the feed rules over one micro-batch of distinct responses."""
+    """Run the feed rules over one micro-batch of responses."""
     spark = batch.sparkSession
-    labelled = feed.add_element_stats(feed.label_responses(batch)).persist()
+    saved = state_before(spark, f"{out}/cursors", batch_id)
+    new = feed.distinct_responses(batch)
+    if saved is not None:
+        last = broadcast_if_small(saved.select("market", F.col("poll_id").alias("_last")))
+        placed = new.join(last, on="market", how="left")
+        is_late = F.coalesce(F.col("poll_id") <= F.col("_last"), F.lit(False))
+        used = spark.read.parquet(f"{out}/outcomes").where(F.col("batch_id") < batch_id)
+        late = placed.where(is_late).drop("_last").join(used.select("market", "poll_id"), on=["market", "poll_id"],
+                                                        how="left_anti")
+        write_batch(late, f"{out}/late_responses", batch_id)
+        new = placed.where(~is_late).drop("_last")
+    labelled = feed.add_element_stats(feed.label_responses(new)).persist()
     try:
-        if labelled.isEmpty():
-            # Watermark-only batches bring no responses; cursors carry over.
-            return
         write_batch(labelled.select("poll_id", "market", "status_code", "outcome", "n_trades"),
                     f"{out}/outcomes", batch_id)
-        used = labelled.join(broadcast_if_small(listed.select("market").distinct()),
-                             on="market", how="left_semi")
-        stats = used.where(F.col("outcome") == "ok")
+        stats = labelled.join(broadcast_if_small(listed.select("market").distinct()), on="market",
+                              how="left_semi").where(F.col("outcome") == "ok")
         write_batch(feed.rejected_elements(stats), f"{out}/quarantine", batch_id)
-        saved = state_before(spark, f"{out}/cursors", batch_id)
         write_batch(feed.kept_trades(feed.with_cursor(stats, saved)), f"{out}/feed", batch_id)
-        new = (stats.where(F.col("newest_ts").isNotNull()).groupBy("market")
-               .agg(F.max("newest_ts").alias("cursor_ts")))
-        save_state(new if saved is None else feed.merge_cursors(saved, new),
+        seen = labelled.select("market", "poll_id").join(
+            stats.select("market", "poll_id", F.col("newest_ts").alias("cursor_ts")), on=["market", "poll_id"], how="left")
+        rows = seen.select("market", "cursor_ts", "poll_id")
+        if saved is not None:
+            rows = rows.unionByName(saved.select("market", "cursor_ts", "poll_id"))
+        save_state(rows.groupBy("market").agg(F.max("cursor_ts").alias("cursor_ts"), F.max("poll_id").alias("poll_id")),
                    f"{out}/cursors", batch_id)
     finally:
         labelled.unpersist()
 
 
 def start_history_ingest_stream(responses: DataFrame, listed: DataFrame, out: str,
-                                trigger: dict | None = None,
-                                copy_delay: str = COPY_DELAY) -> LiveJob:
+                                trigger: dict | None = None) -> LiveJob:
     """Start the streaming feed; kept trades go to ``out/feed``, rejected
-    elements to ``out/quarantine``, outcomes to ``out/outcomes`` and cursors
-    to ``out/cursors``, all per micro-batch."""
+    elements to ``out/quarantine``, outcomes to ``out/outcomes``, responses out
+    of order to ``out/late_responses`` and cursors to ``out/cursors``, all per
+    micro-batch. The feed can be read before the first response arrives."""
     trigger = trigger or DEFAULT_TRIGGER
-    distinct = (responses.withWatermark("fetched_at", copy_delay)
-                .dropDuplicatesWithinWatermark(["poll_id", "market"]))
-    q = (distinct.writeStream.outputMode("append").trigger(**trigger)
+    write_batch(responses.sparkSession.createDataFrame([], POLLED), f"{out}/feed", -1)
+    q = (responses.writeStream.outputMode("append").trigger(**trigger)
          .option("checkpointLocation", f"{out}/_checkpoints/responses")
          .foreachBatch(lambda b, i: ingest_batch(b, i, listed, out)).start())
     return LiveJob(out, [q])
