@@ -8,6 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from tradeflow.functions.parsing import parse_decimal
+from tradeflow.sources.archive import ARCHIVE_OPTIONS, archive_rows, read_csv_archive
 from tradeflow.operators import approx
 from tradeflow.operators.scan import running_aggregate
 from tradeflow.sources import store, tables
@@ -104,3 +106,23 @@ def test_turnover_beyond_exact_range_falls_back_to_double(spark):
     got = {r["market"]: r["turnover"] for r in signals.market_turnover(df).collect()}
     assert got["USD-SMALL"] == 6.0
     assert abs(got["USD-BIG"] - 200 * float(big) ** 2) <= 1e-9 * got["USD-BIG"]
+
+
+def test_sketch_keeps_equally_frequent_items(spark):
+    rows = spark.range(3000).select(F.lit("BUY").alias("op"), F.col("id").alias("item"), F.lit(1).alias("n"))
+    kept = approx.misra_gries_merge(rows, ["op"], "item", "n", k=1000)
+    assert kept.count() == 1000
+
+
+def test_extreme_exponents_are_read_at_once(spark):
+    df = spark.createDataFrame([("1e-10000000",), ("1e10000000",), ("9999999999.99999999",), ("5e-9",)], "t string")
+    found = [r[0] for r in df.select(parse_decimal(F.col("t")).cast("string")).collect()]
+    assert found == ["0E-8", None, "9999999999.99999999", "1E-8"] or found == [
+        "0.00000000", None, "9999999999.99999999", "0.00000001"]
+
+
+def test_archive_keeps_spaces_in_market_names(spark, scratch):
+    trades = spark.sql("select ' A ' as market, 'BUY' as side, 1.5BD as price, 2BD as quantity, "
+                       "timestamp '2024-01-01 00:00:00' as ts")
+    archive_rows(trades).write.options(**ARCHIVE_OPTIONS).csv(f"{scratch}/archive")
+    assert read_csv_archive(spark, f"{scratch}/archive").first()["market"] == " A "

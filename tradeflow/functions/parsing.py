@@ -23,8 +23,14 @@ MICROS_PER_DAY = 86_400_000_000
 
 def parse_decimal(text: Column) -> Column:
     """Text to decimal(18,8), rounded half-up to 8 places; null if not a number
-    or too large for the type."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(PRICE_SQL_TYPE))
+    or too large for the type.
+
+    Magnitudes that round to 0 or can't fit are decided on the double value:
+    casting a text like 1e-10000000 to a decimal takes seconds.
+    """
+    size = F.abs(text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_TEXT), F.when(size < 4e-9, F.lit(0).cast(PRICE_SQL_TYPE))
+                  .when(size < 1.1e10, text.try_cast(PRICE_SQL_TYPE)))
 
 
 def parse_utc_timestamp(text: Column) -> Column:

@@ -2,9 +2,7 @@
 
 - Quantiles: Spark's Greenwald-Khanna sketch (percentile_approx) returns an
   observed value whose rank error is at most n / accuracy.
-- Distinct price levels: HyperLogLog++ at 1% relative standard error, and an
-  exact distinct count for groups the sketch puts at or below a small bound,
-  so small groups are exact and large ones stay within a few percent.
+- Distinct price levels: exact, from one scan combined per price first.
 - Frequent levels: Misra-Gries counters (mergeable summaries), used by the
   bounded-memory live price-level job.
 """
@@ -16,8 +14,6 @@ from pyspark.sql import functions as F
 
 
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
-EXACT_DISTINCT_UP_TO = 1_000
 
 
 def approx_price_quantiles(trades: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -30,20 +26,15 @@ def approx_price_quantiles(trades: DataFrame, accuracy: int = QUANTILE_ACCURACY)
                     "num_ops"))
 
 
-def approx_distinct_price_levels(trades: DataFrame, rsd: float = DISTINCT_RSD,
-                                 exact_up_to: int = EXACT_DISTINCT_UP_TO) -> DataFrame:
-    """(market, op, approx_levels): distinct decimal prices per market and side."""
+def approx_distinct_price_levels(trades: DataFrame) -> DataFrame:
+    """(market, op, approx_levels): distinct decimal prices per market and side.
+
+    Trades are first combined per price, which spreads a busy market over all
+    tasks; counting what is left is exact and needs no sketch.
+    """
     levels = trades.where(F.col("side").isNotNull() & F.col("price").isNotNull())
-    est = (levels.groupBy("market", F.col("side").alias("op"))
-           .agg(F.approx_count_distinct("price", rsd).alias("_est")))
-    # One row per small group; adaptive execution broadcasts it from its
-    # measured size.
-    small = est.where(F.col("_est") <= exact_up_to).select("market", "op")
-    exact = (levels.withColumnRenamed("side", "op")
-             .join(small, on=["market", "op"], how="left_semi")
-             .groupBy("market", "op").agg(F.count_distinct("price").alias("_exact")))
-    return (est.join(exact, on=["market", "op"], how="left")
-            .select("market", "op", F.coalesce("_exact", "_est").cast("long").alias("approx_levels")))
+    return (levels.groupBy("market", F.col("side").alias("op"), "price").agg(F.lit(1).alias("_one"))
+            .groupBy("market", "op").agg(F.count("*").alias("approx_levels")))
 
 
 def misra_gries_merge(counters: DataFrame, keys: list[str], item: str, count: str,
@@ -52,7 +43,8 @@ def misra_gries_merge(counters: DataFrame, keys: list[str], item: str, count: st
     per key group.
 
     Counts of equal items are added; then the (k+1)-th largest count of the
-    group is subtracted from every counter and non-positive ones are dropped.
+    group is subtracted from every counter. Counters that reach 0 stay, so that
+    equally frequent items still leave some.
     Each estimate undercounts the true count by at most n/(k+1), n being all
     items the group has seen, and merging keeps that bound.
     """
@@ -63,5 +55,4 @@ def misra_gries_merge(counters: DataFrame, keys: list[str], item: str, count: st
            .select(*keys, F.col(count).alias("_cut")))
     return (ranked.where(F.col("_rk") <= k).join(cut, on=keys, how="left")
             .select(*keys, item,
-                    (F.col(count) - F.coalesce("_cut", F.lit(0))).cast("long").alias(count))
-            .where(F.col(count) > 0))
+                    F.greatest(F.col(count) - F.coalesce("_cut", F.lit(0)), F.lit(0)).cast("long").alias(count)))

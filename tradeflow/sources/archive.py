@@ -15,7 +15,9 @@ from tradeflow.functions.parsing import format_decimal, format_utc_millis
 ARCHIVE_SCHEMA = "market string, side string, price decimal(18,8), quantity decimal(18,8), ts timestamp"
 ARCHIVE_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ARCHIVE_OPTIONS = {"header": "false", "quote": "", "escape": "", "timeZone": "UTC",
-                   "timestampFormat": ARCHIVE_TS_FORMAT}
+                   "timestampFormat": ARCHIVE_TS_FORMAT,
+                   # Market names keep their spaces.
+                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def archive_rows(trades: DataFrame) -> DataFrame:

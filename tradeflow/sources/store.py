@@ -17,7 +17,9 @@ from pyspark.sql.utils import AnalysisException
 def _committed(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{root}/commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -54,11 +56,3 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     it), so a micro-batch replayed after a failure is stored once.
     """
     df.write.mode("overwrite").format(fmt).save(f"{root}/batch_id={batch_id}")
-
-
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All per-batch partitions of a folder written by write_batch."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
