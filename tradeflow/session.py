@@ -95,6 +95,10 @@ def stream_partitions(spark: SparkSession, partitions: int | None) -> Iterator[N
         spark.conf.set(key, previous)
 
 
-def default_stream_partitions(spark: SparkSession) -> int:
-    """One partition per core the session can use."""
+def default_stream_partitions(spark: SparkSession) -> int | None:
+    """None if the session names a number of shuffle partitions, which is then
+    used; else one partition per core, as Spark's own default of 200 suits few
+    streams."""
+    if spark.conf.get("spark.sql.shuffle.partitions") != "200":
+        return None
     return max(1, spark.sparkContext.defaultParallelism)
