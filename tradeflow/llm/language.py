@@ -160,7 +160,7 @@ class LanguageNetwork:
             own = owner[first:first + LANES]
             place = starts[first:first + LANES] + np.arange(WINDOW)[:, None]
             real = place < offsets[own + 1]
-            x = np.where(real, data[np.minimum(place, len(data) - 1)], PADDING)
+            x = np.where(real, data[np.minimum(place, len(data) - 1)].astype(np.int64), PADDING)
             p = self.probabilities(x)
             if not real.all():
                 p *= real[:, :, None]
