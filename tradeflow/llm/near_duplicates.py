@@ -36,6 +36,8 @@ SIGNATURE = 128
 # Chance to drop a pair that is similar enough, per comparison.
 MISS_PROBABILITY = 1e-4
 BATCH = 16
+# Bits of the bitmap that picks the texts to check exactly (4 MB).
+ID_SLOTS = 1 << 25
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
 
@@ -67,7 +69,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     unlinked = _mixed(_inner_members(members, groups))
     if not unlinked.isEmpty():
         rare = _mixed(_rare_shingles(unlinked, texts, shingle_words, min_percent))
-        more = _verified(_plausible(_across(rare), sets, min_percent), texts, shingle_words, min_percent)
+        more = _verified(_plausible(_across(rare, min_percent), sets, min_percent), texts, shingle_words, min_percent)
         if not more.isEmpty():
             known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
             groups = stored(connected_components(known.unionByName(more)), "document-groups")
@@ -188,9 +190,32 @@ def _plausible(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     return stored(joined.where(test("sig_a", "sig_b")).select("a", "b"), "plausible-pairs")
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(doc_id, shingles) of the documents that ids (doc_id) holds.
+
+    A bitmap of hashed ids, of a fixed size, picks the texts where they are
+    read, so texts are never shuffled. A join then removes the few others.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    wanted = ids.distinct()
+    parts = (wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    width = len(parts[0]["bits"]) if parts else 1
+    bits = np.zeros((ID_SLOTS // (8 * width) + 2, width), np.uint8)
+    for part in parts:
+        bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    chosen = texts.sparkSession.sparkContext.broadcast(bits)
+    rows = texts.withColumns({"part": F.bitmap_bucket_number(slot), "bit": F.bitmap_bit_position(slot)})
+    sets = rows.where("doc_id is not null").mapInArrow(partial(_shingle_rows, chosen=chosen, size=size),
+                                                      "doc_id long, shingles array<long>")
+    return sets.join(wanted, "doc_id", "left_semi")
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch], chosen: object, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        bit = batch.column("bit").to_numpy()
+        hit = chosen.value[batch.column("part").to_numpy(), bit >> 3] >> (bit & 7).astype(np.uint8) & 1
+        for part in slices(batch.filter(pa.array(hit == 1)), "text"):
             sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), size)]
             ends = np.cumsum([0, *map(len, sets)])
             values = pa.array(np.concatenate(sets))
@@ -201,9 +226,8 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
     """Pairs whose full shingle sets reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(partial(_shingle_rows, size=size), "doc_id long, shingles array<long>"), "full-sets")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = stored(_shingle_sets(texts, ids, size), "full-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -230,28 +254,42 @@ def _mixed(rows: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(unlinked: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """(bucket, rep, component) with one bucket for each of a set's rarest shingles.
-
-    Of n shingles, a partner shares at least n * min_percent / 100. So two
-    linked sets share one of the others plus one, whatever the order; with the
-    rarest first, a passage that many sets hold brings no pairs.
+    """One bucket for each of a set's rarest shingles, as (bucket, rep, component,
+    n, shared, first).
+
+    With t the threshold, sets of a <= b shingles share at least 2 t / (1 + t) a
+    and t b of them. So they have one in common among the smaller set's first
+    ones and the larger set's rarest ones, if both are ordered by frequency.
+    Heavily edited copies are full of shingles that no other set here has, and
+    meet nobody. first marks the shorter list; shared counts the shingles that
+    another set has.
     """
     reps = stored(unlinked.select("rep", "component").distinct(), "unlinked-sets")
-    sets = texts.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-        partial(_shingle_rows, size=size), "doc_id long, shingles array<long>")
+    sets = _shingle_sets(texts, reps.select(F.col("rep").alias("doc_id")), size)
     single = stored(sets.select(F.col("doc_id").alias("rep"), F.explode("shingles").alias("bucket")), "set-shingles")
-    counts = stored(single.groupBy("bucket").agg(F.count("*").alias("n")), "shingle-counts")
+    counts = stored(single.groupBy("bucket").agg(F.count("*").alias("times")), "shingle-counts")
     ordered = (single.join(counts, "bucket").groupBy("rep")
-               .agg(F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("shingles")))
-    needed = F.expr(f"size(shingles) - (size(shingles) * {min_percent} + 99) div 100 + 1").cast("int")
-    rarest = ordered.select("rep", F.explode(F.slice("shingles", F.lit(1), needed)).alias("shingle"))
-    return stored(rarest.where("shingle.n > 1").select(F.col("shingle.bucket").alias("bucket"), "rep")
-                  .join(reps, "rep"), "rare-shingles")
-
-
-def _across(unlinked: DataFrame) -> DataFrame:
-    """Every pair of a bucket across components; one set is outside the largest."""
-    outside = unlinked.where("component != largest").select("bucket", F.col("rep").alias("a"),
-                                                            F.col("component").alias("group_a"))
-    others = unlinked.select("bucket", F.col("rep").alias("b"), F.col("component").alias("group_b"))
-    return outside.join(others, "bucket").where("group_a != group_b").select("a", "b")
+               .agg(F.sort_array(F.collect_list(F.struct("times", "bucket"))).alias("shingles"),
+                    F.count("*").alias("n"), F.count(F.when(F.col("times") > 1, 1)).alias("shared")))
+    p = min_percent
+    as_larger = F.expr(f"n - (n * {p} + 99) div 100 + 1")
+    as_smaller = F.expr(f"n - (2 * n * {p} + {99 + p}) div {100 + p} + 1")
+    rarest = ordered.select("rep", "n", "shared", as_smaller.alias("short"), F.posexplode(
+        F.slice("shingles", F.lit(1), as_larger.cast("int"))).alias("place", "shingle"))
+    return stored(rarest.where("shingle.times > 1").select(
+        F.col("shingle.bucket").alias("bucket"), "rep", "n", "shared", (F.col("place") < F.col("short")).alias("first"))
+        .join(reps, "rep"), "rare-shingles")
+
+
+def _across(rare: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of a bucket across components that may reach the threshold."""
+    smaller = rare.where("first").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("rep", "component", "n", "shared")],
+                                         (F.col("component") == F.col("largest")).alias("inside_a"))
+    larger = rare.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("rep", "component", "n", "shared")],
+                         (F.col("component") == F.col("largest")).alias("inside_b"))
+    possible = F.expr(f"component_a != component_b and (n_a < n_b or n_a = n_b and rep_a < rep_b) and "
+                      f"100 * least(shared_a, shared_b) >= {min_percent} * (n_a + n_b - least(shared_a, shared_b))")
+    # Two members of the largest component need no pair: one side is outside.
+    pairs = smaller.where("not inside_a").join(larger, "bucket").where(possible).unionByName(
+        smaller.where("inside_a").join(larger.where("not inside_b"), "bucket").where(possible))
+    return pairs.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
