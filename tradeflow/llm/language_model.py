@@ -112,16 +112,16 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class BackoffAutomaton:
     """States with one arc per symbol: where it leads and its log10 weight."""
 
-    def __init__(self, arcs: dict[tuple[int, int], list[tuple[int, int]]]) -> None:
-        """arcs: per context (length, code) its (symbol, count) pairs."""
+    def __init__(self, arcs: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]) -> None:
+        """arcs: per context (length, code) its symbols and their counts."""
         contexts = sorted(arcs.keys() | {(0, 0)})
         number = {context: k for k, context in enumerate(contexts)}
-        seen = sorted({symbol for pairs in arcs.values() for symbol, _ in pairs})
+        seen = np.unique(np.concatenate([np.zeros(0, np.int64), *(symbols for symbols, _ in arcs.values())])).tolist()
         # Symbols never seen share the last column; each has the same weight.
         self.column = np.full(256, len(seen), np.int32)
         self.column[seen] = np.arange(len(seen))
         self.width = len(seen) + 1
-        weight = np.full((len(contexts), self.width), 1 / 256)
+        weight = np.full((len(contexts), self.width), 1 / 256, np.float32)
         self.next = np.zeros((len(contexts), self.width), np.int32)
         children: dict[int, list[tuple[int, int]]] = {}
         for (length, code), k in number.items():
@@ -132,14 +132,13 @@ class BackoffAutomaton:
                 shorter = next(number[n, code & ((1 << 8 * n) - 1)] for n in range(length - 1, -1, -1)
                                if (n, code & ((1 << 8 * n) - 1)) in number)
                 weight[k], self.next[k] = weight[shorter], self.next[shorter]
-            pairs = arcs.get((length, code))
-            if pairs:
-                symbols, n = np.array(pairs).T
+            if (length, code) in arcs:
+                symbols, n = arcs[length, code]
                 weight[k] *= DISCOUNT * len(n) / n.sum()
                 weight[k, self.column[symbols]] += (n - DISCOUNT) / n.sum()
             for column, child in children.get(k, ()):
                 self.next[k, column] = child
-        self.weight = np.log10(weight).astype(np.float32)
+        self.weight = np.log10(weight, out=weight)
 
     def scores(self, stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """log10 probability of each text of a symbol_stream.
@@ -182,10 +181,13 @@ def _automaton(grams: DataFrame) -> BackoffAutomaton:
     contexts = stored(arcs.groupBy("length", "context").agg(F.sum("n").alias("total"))
                       .orderBy(F.desc("total"), "length", "context").limit(STATES).drop("total"), "model-contexts")
     # At most STATES contexts, each with at most 256 symbols.
-    kept: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for row in arcs.join(F.broadcast(contexts), ["length", "context"]).orderBy("length", "context", "symbol").collect():
-        kept.setdefault((row["length"], row["context"]), []).append((row["symbol"], row["n"]))
-    return BackoffAutomaton(kept)
+    rows = arcs.join(F.broadcast(contexts), ["length", "context"]).select("length", "context", "symbol", "n").toArrow()
+    length, context, symbol, n = (column.to_numpy() for column in rows.columns)
+    order = np.lexsort((symbol, context, length))
+    length, context, symbol, n = (column[order] for column in (length, context, symbol, n))
+    cuts = np.flatnonzero((np.diff(length) != 0) | (np.diff(context) != 0)) + 1
+    return BackoffAutomaton({(int(length[a]), int(context[a])): (symbol[a:b], n[a:b]) for a, b in
+                             zip([0, *cuts], [*cuts, len(order)], strict=True) if b > a})
 
 
 def _per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -237,7 +239,8 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     ends = training.count()
     distinct, running = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens, vocabulary = running + ends, distinct + int(ends > 0)
-    top = np.array(words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).collect(), np.int64).reshape(-1, 2)
+    top = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
+    top = np.column_stack([column.to_numpy() for column in top.columns])
     top = top[np.argsort(top[:, 0])]
     # Bounded by STATES and FREQUENT_WORDS.
     model = spark.sparkContext.broadcast((_automaton(counts.where(F.col("kind") == _GRAMS)), top[:, 0], top[:, 1]))
