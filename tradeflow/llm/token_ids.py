@@ -6,8 +6,8 @@ import os
 
 import numpy as np
 
-# Words a worker remembers between batches, about 150 bytes each.
-REMEMBERED_WORDS = 600_000
+# Words a worker remembers between batches, about 200 bytes each.
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -21,6 +21,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -32,19 +35,33 @@ class WordTokenizer:
     def _learn(self, words: list[bytes]) -> None:
         if len(self.places) > REMEMBERED_WORDS:
             self._forget()
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        words.sort(key=bytes.isalpha)
+        plain = sum(map(bytes.isalpha, words))
+        ids, lengths = self._encoded(words[:len(words) - plain], 1)
+        for part in range(len(words) - plain, len(words), 50_000):
+            more = self._encoded(words[part:part + 50_000], 50)
+            ids, lengths = np.concatenate([ids, more[0]]), np.concatenate([lengths, more[1]])
         first, n = len(self.places), len(words)
-        ends = np.cumsum([len(x) for x in ids]) + self.used
+        ends = np.cumsum(lengths) + self.used
         if first + n + 1 > len(self.starts):
             self.starts = np.resize(self.starts, 2 * (first + n + 1))
         while ends[-1] > len(self.ids):
             self.ids = np.resize(self.ids, 2 * len(self.ids))
-        self.ids[self.used:ends[-1]] = [i for x in ids for i in x]
+        self.ids[self.used:ends[-1]] = ids
         self.starts[first + 1:first + n + 1] = ends
         self.used = int(ends[-1])
         self.places.update(zip(words, range(first, first + n), strict=True))
 
+    def _encoded(self, words: list[bytes], together: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and how many each word has. Words of ASCII letters only have
+        one end each, so several can be encoded in one string."""
+        lines = [b" ".join(words[k:k + together]).decode() for k in range(0, len(words), together)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        if together == 1:
+            return ids, np.array([len(x) for x in found], np.int64)
+        return ids, np.diff(np.flatnonzero(self.word_end[ids]), prepend=-1)
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each UTF-8 text."""
         split = [text.lower().split() for text in texts]
