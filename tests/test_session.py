@@ -10,7 +10,10 @@ def test_stream_partitions_restores_the_callers_setting(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     with stream_partitions(spark, None):
         assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert default_stream_partitions(spark) >= 1
+    # The session names 8 partitions, which streams then use.
+    assert default_stream_partitions(spark) is None
+    with stream_partitions(spark, 200):
+        assert default_stream_partitions(spark) == spark.sparkContext.defaultParallelism
 
 
 def test_run_folders_live_under_the_checkpoint_root(spark):
