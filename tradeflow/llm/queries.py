@@ -61,7 +61,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measurements, failed rules and verdict."""
+    """Every document's measurements, failed rules and whether it stays."""
     ledger = rule_ledger(_table(spark, data_dir, "documents"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          fails("base").alias("base_failed"), (~fails("base") & ~fails(RULE_POLICY)).alias("kept"),
