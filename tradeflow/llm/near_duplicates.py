@@ -6,7 +6,8 @@
    set is paired with the lowest and the highest member only.
 3. A pair's signatures are compared batch by batch. As soon as the posterior
    chance that the similarity reaches the threshold falls below the chosen
-   miss probability, the pair is dropped. Survivors are checked on full sets.
+   miss probability, the pair is dropped. Survivors are checked on full sets,
+   unless the parities of their shingles already show too many differences.
 4. Links give components. Where a bucket still holds several, the pairs that
    step 2 left out are found by their rarest shingles, which linked sets must
    share, and only across components: others can't change the result. So a
@@ -17,13 +18,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from math import comb
+from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm.components import connected_components
@@ -36,10 +38,12 @@ SIGNATURE = 128
 # Chance to drop a pair that is similar enough, per comparison.
 MISS_PROBABILITY = 1e-4
 BATCH = 16
+# Each set's shingles fall into 64 times as many cells; a bit keeps each cell's parity.
+PARITY_WORDS = 16
 # Bits of the bitmap that picks the texts to check exactly (4 MB).
 ID_SLOTS = 1 << 25
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
+SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary, parity array<long>"
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -57,7 +61,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     sketches = stored(docs.select("doc_id", "text").mapInArrow(partial(_sketches, size=shingle_words),
                                                               SKETCH_SCHEMA), "shingle-sketches")
     full = sketches.where("n_shingles > 0 and doc_id is not null")
-    sets = stored(full.groupBy("set_a", "set_b", "n_shingles", "bands", "signature").agg(F.min("doc_id").alias("rep")),
+    sets = stored(full.groupBy("set_a", "set_b", "n_shingles", "bands", "signature", "parity").agg(F.min("doc_id").alias("rep")),
                   "shingle-sets")
     members = _buckets(sets)
     tried = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("rep").alias("b"))
@@ -68,7 +72,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
     unlinked = _mixed(_inner_members(members, groups))
     if not unlinked.isEmpty():
-        rare = _mixed(_rare_shingles(unlinked, texts, shingle_words, min_percent))
+        rare = _mixed(_rare_shingles(unlinked, sets, texts, shingle_words, min_percent))
         more = _verified(_plausible(_across(rare, min_percent), sets, min_percent), texts, shingle_words, min_percent)
         if not more.isEmpty():
             known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
@@ -108,6 +112,23 @@ def _band_keys(low: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of shingles, as bits.
+
+    Each shingle that only one of two sets has flips one bit, so two sets differ
+    in at least as many shingles as their parities differ in bits.
+    """
+    cells = np.bincount((mix(shingles) % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
+def _few_differences(min_percent: int) -> Column:
+    """Whether sets a and b may reach the threshold by their sizes and parities."""
+    flipped = reduce(add, [F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
+                           for i in range(PARITY_WORDS)])
+    return flipped * (100 + min_percent) <= (F.col("n_a") + F.col("n_b")) * (100 - min_percent)
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Each text's sorted distinct shingle hashes."""
     hashes, _, bounds = hash_words(*text_bytes(texts))
@@ -129,12 +150,13 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
                 low = _min_hashes(shingles, factors, offsets)
                 rows.append((len(shingles), int(shingles.sum(dtype=np.uint64).view(np.int64)),
                              int(mix(shingles ^ place).sum(dtype=np.uint64).view(np.int64)),
-                             _band_keys(low), low.astype(np.uint8).tobytes()))
-            n, a, b, bands, signature = zip(*rows, strict=True)
+                             _band_keys(low), low.astype(np.uint8).tobytes(), _parity(shingles)))
+            n, a, b, bands, signature, parity = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(a, pa.int64()),
-                 pa.array(b, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signature, pa.binary())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"])
+                 pa.array(b, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signature, pa.binary()),
+                 pa.array(parity, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature", "parity"])
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
@@ -165,7 +187,7 @@ def pruning_table(min_percent: int, miss: float = MISS_PROBABILITY) -> np.ndarra
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Distinct pairs (a, b) whose signatures leave the threshold possible."""
+    """Distinct pairs (a, b) whose signatures and parities leave the threshold possible."""
     needed = pruning_table(min_percent)
 
     def survives(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -183,10 +205,10 @@ def _plausible(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
     test = F.pandas_udf(survives, "boolean")
     distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    left = sets.select(F.col("rep").alias("a"), F.col("n_shingles").alias("n_a"), F.col("signature").alias("sig_a"))
-    right = sets.select(F.col("rep").alias("b"), F.col("n_shingles").alias("n_b"), F.col("signature").alias("sig_b"))
+    left, right = (sets.select(F.col("rep").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                               F.col("signature").alias(f"sig_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
     near_size = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * min_percent
-    joined = distinct.join(left, "a").join(right, "b").where(near_size)
+    joined = distinct.join(left, "a").join(right, "b").where(near_size & _few_differences(min_percent))
     return stored(joined.where(test("sig_a", "sig_b")).select("a", "b"), "plausible-pairs")
 
 
@@ -197,7 +219,7 @@ def _shingle_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     read, so texts are never shuffled. A join then removes the few others.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
-    wanted = ids.distinct()
+    wanted = stored(ids.distinct(), "wanted-texts")
     parts = (wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
     width = len(parts[0]["bits"]) if parts else 1
@@ -253,42 +275,50 @@ def _mixed(rows: DataFrame) -> DataFrame:
     return stored(rows.join(mixed, "bucket"), "unlinked-members")
 
 
-def _rare_shingles(unlinked: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
+def _rare_shingles(unlinked: DataFrame, sets: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
     """One bucket for each of a set's rarest shingles, as (bucket, rep, component,
-    n, shared, first).
+    n, parity, left, first).
 
     With t the threshold, sets of a <= b shingles share at least 2 t / (1 + t) a
     and t b of them. So they have one in common among the smaller set's first
     ones and the larger set's rarest ones, if both are ordered by frequency.
     Heavily edited copies are full of shingles that no other set here has, and
-    meet nobody. first marks the shorter list; shared counts the shingles that
-    another set has.
+    meet nobody. first marks the shorter list; left counts the shingles from
+    this one on.
     """
-    reps = stored(unlinked.select("rep", "component").distinct(), "unlinked-sets")
-    sets = _shingle_sets(texts, reps.select(F.col("rep").alias("doc_id")), size)
-    single = stored(sets.select(F.col("doc_id").alias("rep"), F.explode("shingles").alias("bucket")), "set-shingles")
+    reps = stored(unlinked.select("rep", "component").distinct().join(sets.select("rep", "parity"), "rep"),
+                  "unlinked-sets")
+    shingles = _shingle_sets(texts, reps.select(F.col("rep").alias("doc_id")), size)
+    single = stored(shingles.select(F.col("doc_id").alias("rep"), F.explode("shingles").alias("bucket")), "set-shingles")
     counts = stored(single.groupBy("bucket").agg(F.count("*").alias("times")), "shingle-counts")
     ordered = (single.join(counts, "bucket").groupBy("rep")
                .agg(F.sort_array(F.collect_list(F.struct("times", "bucket"))).alias("shingles"),
-                    F.count("*").alias("n"), F.count(F.when(F.col("times") > 1, 1)).alias("shared")))
+                    F.count("*").alias("n")))
     p = min_percent
     as_larger = F.expr(f"n - (n * {p} + 99) div 100 + 1")
     as_smaller = F.expr(f"n - (2 * n * {p} + {99 + p}) div {100 + p} + 1")
-    rarest = ordered.select("rep", "n", "shared", as_smaller.alias("short"), F.posexplode(
+    rarest = ordered.select("rep", "n", as_smaller.alias("short"), F.posexplode(
         F.slice("shingles", F.lit(1), as_larger.cast("int"))).alias("place", "shingle"))
     return stored(rarest.where("shingle.times > 1").select(
-        F.col("shingle.bucket").alias("bucket"), "rep", "n", "shared", (F.col("place") < F.col("short")).alias("first"))
+        F.col("shingle.bucket").alias("bucket"), "rep", "n", (F.col("n") - F.col("place")).alias("left"),
+        (F.col("place") < F.col("short")).alias("first"))
         .join(reps, "rep"), "rare-shingles")
 
 
 def _across(rare: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of a bucket across components that may reach the threshold."""
-    smaller = rare.where("first").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("rep", "component", "n", "shared")],
-                                         (F.col("component") == F.col("largest")).alias("inside_a"))
-    larger = rare.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("rep", "component", "n", "shared")],
-                         (F.col("component") == F.col("largest")).alias("inside_b"))
+    """Pairs of a bucket across components that may reach the threshold.
+
+    Where two sets first meet in order of frequency, they can share no more than
+    the shingles from there on. Later meetings may fail this test; the first
+    one of a similar pair doesn't.
+    """
+    smaller, larger = (rare.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in
+                                               ("rep", "component", "n", "left", "parity", "first")],
+                                   (F.col("component") == F.col("largest")).alias(f"inside_{x}")) for x in "ab")
+    smaller = smaller.where("first_a")
     possible = F.expr(f"component_a != component_b and (n_a < n_b or n_a = n_b and rep_a < rep_b) and "
-                      f"100 * least(shared_a, shared_b) >= {min_percent} * (n_a + n_b - least(shared_a, shared_b))")
+                      f"least(left_a, left_b) * {100 + min_percent} >= {min_percent} * (n_a + n_b)"
+                      ) & _few_differences(min_percent)
     # Two members of the largest component need no pair: one side is outside.
     pairs = smaller.where("not inside_a").join(larger, "bucket").where(possible).unionByName(
         smaller.where("inside_a").join(larger.where("not inside_b"), "bucket").where(possible))
