@@ -11,6 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from tradeflow.operators import feed
+from tradeflow.plans import feed_jobs
 from tradeflow.schemas import RESPONSES
 from tradeflow.streaming import feed_stream
 
@@ -214,3 +215,18 @@ def test_stream_keeps_old_and_late_responses(spark, scratch):
     assert _kept(feed_stream.read_feed(spark, out)) == {(2, "M"): [10], (3, "M"): [20], (4, "N"): [10]}
     late = spark.read.parquet(f"{out}/late_responses").select("market", "poll_id").collect()
     assert [tuple(r) for r in late] == [("N", 3)]
+
+
+def test_runs_find_their_cursors_and_repeat_without_copies(spark, scratch):
+    # Polls made up for the test: the second one repeats a trade of the first.
+    def poll(poll_id, *seconds):
+        trades = ",".join(f'{{"OrderType":"BUY","Price":1,"Quantity":2,"TimeStamp":"2024-01-01T00:00:{s:02d}"}}'
+                          for s in seconds)
+        return spark.createDataFrame([(poll_id, "USD-QLX", 200, f'{{"result":[{trades}]}}', None)],
+                                     "poll_id long, market string, status_code int, body string, fetched_at timestamp")
+
+    listed = spark.createDataFrame([("USD-QLX",)], "market string")
+    for run_id, responses in [("a", poll(1, 1, 2)), ("b", poll(2, 2, 3)), ("b", poll(2, 2, 3)), ("a", poll(1, 1, 2))]:
+        feed_jobs.ingest_responses(responses, listed, scratch, run_id=run_id)
+    seconds = [r["ts"].second for r in spark.read.parquet(f"{scratch}/feed").collect()]
+    assert sorted(seconds) == [1, 2, 3]

@@ -172,3 +172,21 @@ def test_snapshot_sql_line_sink_and_csv_archive(spark, scratch):
     assert sorted(map(tuple, relined.select(*cols).collect())) == sorted(map(tuple, trades.select(*cols).collect()))
     archived = read_csv_archive(spark, os.path.join(scratch, "archive", "stream"))
     assert sorted(map(tuple, archived.collect())) == sorted(map(tuple, trades.select(*cols).collect()))
+
+
+def test_followed_sql_answers_continue_after_restart(spark, scratch):
+    from tradeflow.__main__ import follow
+
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "answers")
+    files = [_file_rows(60 + k, n=120, start=k * 300) for k in range(2)]
+    question = """SELECT op, sum(num_ops) AS levels, max(count_operation) AS total
+                  FROM ops_by_market JOIN operation_types ON op = operation_type GROUP BY op"""
+    for k, rows in enumerate(files):
+        _land(spark, landing, k, rows)
+        job = follow(spark, "live_totals_sql", f"{landing}/*", out, max_files=1, trigger=ONCE,
+                     market="USD-QLX", question=question)
+        job.await_termination()
+        trades = _batch_trades(spark, [r for f in files[:k + 1] for r in f]).collect()
+        want = {(s, sum(t["side"] == s and t["market"] == "USD-QLX" for t in trades),
+                 sum(t["side"] == s for t in trades)) for s in {t["side"] for t in trades}}
+        assert set(map(tuple, job.latest_snapshot(spark).select("op", "levels", "total").collect())) == want

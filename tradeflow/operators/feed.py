@@ -262,6 +262,25 @@ def poll_gaps(responses: DataFrame) -> DataFrame:
                     F.col("n_valid").alias("n_trades")))
 
 
+def gap_estimates(responses: DataFrame) -> DataFrame:
+    """How many trades each poll probably missed since the market's earlier polls.
+
+    The response's own trade rate is carried over the time between the cursor
+    and its oldest trade. The rate is null if all its trades share one time.
+    """
+    def seconds(start: str, end: str) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1e6)
+
+    c = with_cursor(used_response_stats(responses)).where("cursor_ts is not null and n_valid > 0")
+    gap = F.when(F.col("oldest_ts") > F.col("cursor_ts"), seconds("cursor_ts", "oldest_ts")).otherwise(0.0)
+    rate = F.when(F.col("newest_ts") > F.col("oldest_ts"),
+                  (F.col("n_valid") - 1) / seconds("oldest_ts", "newest_ts"))
+    lost = (F.when(F.col("gap_s") == 0, 0.0)
+            .when(F.col("trade_rate").isNotNull(), F.greatest(F.col("gap_s") * F.col("trade_rate") - 1, F.lit(0.0))))
+    return (c.select("poll_id", "market", gap.alias("gap_s"), rate.alias("trade_rate"))
+            .withColumn("lost_trades", lost))
+
+
 def late_trade_report(responses: DataFrame) -> DataFrame:
     """Valid elements the cursor rule drops on first sight: at or before the
     cursor, and not shown by any earlier poll of the market.

@@ -46,6 +46,11 @@ def trades_after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
                                     tables.feed_cursors(spark, data_dir))
 
 
+def feed_gap_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trades each poll probably missed since the earlier polls."""
+    return feed.gap_estimates(_responses(spark, data_dir))
+
+
 def late_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades the cursor rule drops on first sight."""
     return feed.late_trade_report(_responses(spark, data_dir))
@@ -77,7 +82,10 @@ def ingest_responses(responses: DataFrame, listed: DataFrame, out: str,
     get one ``run_id=`` partition per run, so the feed table grows by
     appending runs, and retrying a failed run with the same id replaces its
     partial output instead of adding to it. Cursors are committed last: the
-    next run starts from them only if this one finished.
+    next run under ``out`` starts from them, but only if this one finished.
+    saved_cursors add to them. Each run also keeps the cursors it started from
+    in ``starts``, so a repeated run gives the same trades again, and one row
+    per market in ``runs``: kept and rejected elements, cursor before and after.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
 
@@ -95,19 +103,50 @@ def ingest_responses(responses: DataFrame, listed: DataFrame, out: str,
                          on="market", how="left_semi")
     stats = used.where(F.col("outcome") == "ok")
     write(feed.rejected_elements(stats), "quarantine")
-    cursored = feed.with_cursor(stats, saved_cursors)
+    start = store.read_latest(spark, f"{out}/starts/{run_id}")
+    if start is None:
+        store.replace(spark, _start_cursors(spark, out, saved_cursors), f"{out}/starts/{run_id}")
+        start = store.read_latest(spark, f"{out}/starts/{run_id}")
+    cursored = feed.with_cursor(stats, start)
     write(feed.kept_trades(cursored), "feed")
+    figures = feed.with_kept_count(cursored).groupBy("market").agg(
+        F.sum("n_kept").alias("n_kept"), F.sum("n_rejected").alias("n_rejected"), F.max("newest_ts").alias("newest_ts"))
+    write(figures.join(start, on="market", how="left").select(
+        "market", "n_kept", "n_rejected", F.col("cursor_ts").alias("cursor_before"),
+        F.greatest("cursor_ts", "newest_ts").alias("cursor_after")), "runs")
     new = (stats.where(F.col("newest_ts").isNotNull()).groupBy("market")
            .agg(F.max("newest_ts").alias("cursor_ts")))
-    previous = store.read_latest(spark, f"{out}/cursors")
-    if saved_cursors is not None:
-        base = saved_cursors.select("market", "cursor_ts")
-        previous = base if previous is None else feed.merge_cursors(previous, base)
-    merged = new if previous is None else feed.merge_cursors(previous, new)
-    store.replace(spark, merged, f"{out}/cursors")
+    store.replace(spark, feed.merge_cursors(_start_cursors(spark, out, start), new), f"{out}/cursors")
     return run_id
 
 
+def _start_cursors(spark: SparkSession, out: str, given: DataFrame | None) -> DataFrame:
+    """The newest of the cursors committed under out and those given."""
+    known = store.read_latest(spark, f"{out}/cursors")
+    if known is None:
+        known = spark.createDataFrame([], "market string, cursor_ts timestamp")
+    return known if given is None else feed.merge_cursors(known, given)
+
+
+def feed_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feed run per day of saved responses, each going on where the last
+    one stopped; per run and market what it kept, rejected and its cursors."""
+    out = run_folder(spark, "feed_daily_runs")
+    listed = listed_markets(tables.watchlist_lines(spark, data_dir))
+    day = F.to_date("fetched_at")
+    responses = _responses(spark, data_dir)
+    days = [row[0] for row in responses.select(day.alias("day")).where("day is not null").distinct().orderBy("day")
+            .collect()]
+    saved = tables.feed_cursors(spark, data_dir)
+    for current in days:
+        ingest_responses(responses.where(day == F.lit(current)), listed, out, saved, run_id=current.isoformat())
+    columns = ["market", "n_kept", "n_rejected", "cursor_before", "cursor_after"]
+    if not days:
+        return spark.createDataFrame([], "run_day date, market string, n_kept long, n_rejected long, "
+                                         "cursor_before timestamp, cursor_after timestamp")
+    return spark.read.parquet(f"{out}/runs").select(F.col("run_id").cast("date").alias("run_day"), *columns)
+
+
 def history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated, overlap-free trade feed of watchlist markets."""
     out = run_folder(spark, "history_ingest")
@@ -209,6 +248,14 @@ SELECT poll_id, market, oldest AS oldest_ts, cursor_ts, n::INT AS n_trades FROM
 WHERE oldest > cursor_ts
 """
 
+FEED_GAP_ESTIMATE_SQL = "WITH " + _ELEMENTS_CTE + """,
+g AS (SELECT poll_id, market, greatest(epoch_us(oldest) - epoch_us(cursor_ts), 0) / 1e6 AS gap_s,
+             CASE WHEN newest > oldest THEN (n - 1) / ((epoch_us(newest) - epoch_us(oldest)) / 1e6) END AS trade_rate
+      FROM cur WHERE cursor_ts IS NOT NULL)
+SELECT *, CASE WHEN gap_s = 0 THEN 0 WHEN trade_rate IS NOT NULL THEN greatest(gap_s * trade_rate - 1, 0) END
+          AS lost_trades FROM g
+"""
+
 LATE_TRADE_REPORT_SQL = "WITH " + _ELEMENTS_CTE + """
 SELECT c.poll_id, c.market, c.pos, c.ts, cur.cursor_ts
 FROM cand c JOIN cur USING (market, poll_id)
@@ -236,6 +283,25 @@ WHERE c.market IN (SELECT market FROM listed)
   AND (greatest(cur.cursor_ts, f.cursor_ts) IS NULL OR c.ts > greatest(cur.cursor_ts, f.cursor_ts))
 """
 
+FEED_DAILY_RUNS_SQL = "WITH " + _ELEMENTS_CTE + "," + _LISTED + """,
+used AS (SELECT market, poll_id, timezone('UTC', fetched_at)::DATE AS run_day FROM lab
+         WHERE outcome = 'ok' AND market IN (SELECT market FROM listed)),
+e AS (SELECT u.*, t.pos, c.ts FROM used u JOIN typed t USING (market, poll_id)
+      LEFT JOIN cand c ON c.market = t.market AND c.poll_id = t.poll_id AND c.pos = t.pos),
+polls AS (SELECT run_day, market, poll_id, max(ts) AS newest FROM e GROUP BY ALL),
+starts AS (SELECT p.*, greatest(f.cursor_ts, max(newest) OVER (PARTITION BY p.market ORDER BY run_day
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)) AS before,
+                  max(newest) OVER (PARTITION BY p.market, run_day ORDER BY poll_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+           FROM polls p LEFT JOIN feed_cursors f ON f.market = p.market)
+SELECT e.run_day, e.market,
+       count(*) FILTER (e.ts IS NOT NULL AND (greatest(before, earlier) IS NULL OR e.ts > greatest(before, earlier)))
+       ::BIGINT AS n_kept,
+       count(*) FILTER (e.ts IS NULL)::BIGINT AS n_rejected, max(before) AS cursor_before,
+       greatest(max(before), max(newest)) AS cursor_after
+FROM e JOIN starts USING (run_day, market, poll_id) GROUP BY e.run_day, e.market
+"""
+
 CURSOR_UPSERT_SQL = "WITH " + _ELEMENTS_CTE + """,
 new AS (SELECT market, max(ts) AS cursor_ts FROM cand GROUP BY market)
 SELECT coalesce(s.market, n.market) AS market, greatest(s.cursor_ts, n.cursor_ts) AS cursor_ts

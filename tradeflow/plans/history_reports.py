@@ -372,3 +372,22 @@ LISTED_TRADE_HISTORY_SQL = "WITH " + _LISTED_CTE + """
 SELECT market, side, price, quantity, ts FROM trade_history
 WHERE market IN (SELECT market FROM listed)
 """
+
+
+def trend_signal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, whether a surplus of buys is followed by a rising price."""
+    return signals.trend_check(_history(spark, data_dir))
+
+
+TREND_SIGNAL_CHECK_SQL = """
+WITH h AS (SELECT market, date_trunc('hour', timezone('UTC', ts)) AS hour,
+                  count(*) FILTER (side = 'BUY') AS b, count(*) FILTER (side = 'SELL') AS s,
+                  max(struct_pack(t := ts, p := price)).p::DOUBLE AS close
+           FROM trade_history WHERE ts IS NOT NULL AND price IS NOT NULL GROUP BY ALL),
+p AS (SELECT h.market, (h.b - h.s) / (h.b + h.s) AS surplus, (n.close - h.close) / h.close AS change
+      FROM h JOIN h n ON n.market = h.market AND n.hour = h.hour + INTERVAL 1 HOUR
+      WHERE h.b + h.s > 0 AND h.close > 0)
+SELECT market, count(*)::BIGINT AS num_pairs, count(*) FILTER (sign(surplus) * sign(change) > 0)::BIGINT AS hits,
+       CASE WHEN min(surplus) < max(surplus) AND min(change) < max(change) THEN corr(surplus, change) END AS correlation
+FROM p GROUP BY market HAVING count(*) >= 3
+"""

@@ -50,6 +50,20 @@ def live_snapshot_log(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("batch_id", "rank"))
 
 
+SIDE_SHARES_QUESTION = """
+SELECT market, op, num_ops, num_operations, num_ops / num_operations AS share
+FROM markets_operations JOIN num_operations_market USING (market)
+"""
+
+
+def live_snapshot_sql(spark: SparkSession, data_dir: str, question: str = SIDE_SHARES_QUESTION,
+                      market: str = DEFAULT_MARKET) -> DataFrame:
+    """Answer to a SQL question about the live totals: how each market's trades divide by side."""
+    job = _run(spark, data_dir, "live_snapshot_sql",
+               lambda ln, out, **kw: live.live_totals_sql(ln, out, question, market, **kw))
+    return job.latest_snapshot(spark).drop("batch_id", "batch_time")
+
+
 def live_side_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live side ranking: final ranking of trade counts per side."""
     job = _run(spark, data_dir, "live_side_ranking", live.live_side_ranking)
@@ -184,6 +198,13 @@ SELECT market, count(*)::BIGINT AS num_operations FROM trades GROUP BY market
 ORDER BY num_operations DESC, market LIMIT 10
 """)
 
+LIVE_SNAPSHOT_SQL_SQL = _sql("""
+SELECT market, side AS op, count(*)::BIGINT AS num_ops,
+       (sum(count(*)) OVER (PARTITION BY market))::BIGINT AS num_operations,
+       count(*) / sum(count(*)) OVER (PARTITION BY market) AS share
+FROM trades GROUP BY market, side
+""")
+
 LIVE_SIDE_RANKING_SQL = _sql("""
 SELECT side AS operation_type, count(*)::BIGINT AS count_operation FROM trades GROUP BY side
 ORDER BY count_operation DESC, operation_type

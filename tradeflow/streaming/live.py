@@ -117,6 +117,44 @@ def start_ranking_sql(lines: DataFrame, aggregate: Callable[[DataFrame], DataFra
     return start_ranking(lines, aggregate, finish, out, trigger, quarantine)
 
 
+def live_totals_sql(lines: DataFrame, out: str, question: str, market: str,
+                    trigger: dict | None = None, quarantine: bool = True) -> LiveJob:
+    """Answer a SQL question about the totals since start after each micro-batch.
+
+    The question may join four views that show the same state:
+    num_operations_market (market, num_operations), operation_types
+    (operation_type, count_operation), markets_operations (market, op, num_ops)
+    and ops_by_market (market, op, price, num_ops), the last for one market.
+    One state holds them all: a total per market and side, split by price for
+    that market only. Each batch's totals stay in ``out/totals``, answers in
+    ``out/snapshots``.
+    """
+    trigger = trigger or DEFAULT_TRIGGER
+    validated = validate_lines(lines)
+    level = F.when(F.col("market") == F.lit(market), F.col("price")).alias("price")
+    totals = accepted_trades(validated).groupBy("market", F.col("side").alias("op"), level).agg(_count("num_ops"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/totals", batch_id)
+        spark = batch.sparkSession
+        saved = spark.read.schema(batch.schema).parquet(f"{out}/totals/batch_id={batch_id}")
+        total = F.sum("num_ops")
+        views = {
+            "num_operations_market": saved.groupBy("market").agg(total.alias("num_operations")),
+            "operation_types": saved.groupBy(F.col("op").alias("operation_type")).agg(total.alias("count_operation")),
+            "markets_operations": saved.groupBy("market", "op").agg(total.alias("num_ops")),
+            "ops_by_market": saved.where(F.col("market") == F.lit(market)),
+        }
+        for name, view in views.items():
+            view.createOrReplaceTempView(name)
+        write_batch(spark.sql(question).withColumn("batch_time", batch_time_column()), f"{out}/snapshots", batch_id)
+
+    job = LiveJob(out, [_start(totals, "totals", out, trigger, "complete", batch_fn=publish)])
+    if quarantine:
+        job.queries.append(start_quarantine(validated, out, trigger))
+    return job
+
+
 def _count(alias: str):
     return F.count(F.lit(1)).alias(alias)
 
