@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tradeflow.llm import language_model
 from tradeflow.llm.language import UNKNOWN, language_predictions
 from tradeflow.llm.language_model import language_model_scores
 from tradeflow.llm.mixing import mixing_rates, repeat_by_rate
@@ -141,6 +142,31 @@ def test_language_model_baseline_and_total_probability(spark):
     assert language_model_scores(docs, training.limit(0)).count() == len(texts)
 
 
+@pytest.mark.parametrize("states, frequent", [(60_000, 1 << 21), (40, 1 << 21), (40, 30), (1, 0)])
+def test_language_model_uses_every_context(spark, monkeypatch, states, frequent):
+    monkeypatch.setattr(language_model, "STATES", states)
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", frequent, raising=False)
+    texts = _texts(11, 40, "abcd") + ODD
+    docs = _docs(spark, texts)
+    symbols = [b"\n" * 5 + b"".join(w.encode() + b" " for w in _words(t)) + b"\n" for t in texts]
+    counts = {}
+    for i, own in enumerate(symbols):
+        for at in range(5, len(own) if i % 3 else 0):
+            for length in range(6):
+                counts.setdefault(own[at - length:at], Counter())[own[at]] += 1
+
+    def share(context, symbol):
+        shorter = share(context[1:], symbol) if context else 1 / 256
+        seen = counts.get(context)
+        if not seen:
+            return shorter
+        return (max(seen[symbol] - 0.5, 0) + 0.5 * len(seen) * shorter) / seen.total()
+
+    for row in language_model_scores(docs, docs.where("doc_id % 3 != 0")).collect():
+        own = symbols[row["doc_id"]]
+        assert row["score"] == pytest.approx(sum(math.log10(share(own[at - 5:at], own[at])) for at in range(5, len(own))), rel=1e-5)
+
+
 def test_mixing_reaches_targets(spark):
     texts = _texts(7, 90, "aeiou") + _texts(8, 30, "bcdfg") + ODD
     docs = _docs(spark, texts)
