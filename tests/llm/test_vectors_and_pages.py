@@ -48,6 +48,23 @@ def test_article_without_its_surroundings(html, text):
     assert extract_texts([f"<html><head><title>T</title></head><body>{html}</body></html>"], page_model()) == [text.strip()]
 
 
+ARTICLE = f"<article><h1>Mill</h1><p>{PROSE * 3}</p>%s<p>{PROSE * 2}</p></article>"
+# Made up for the test: pages with missing end tags, and with text that looks like tags.
+WHOLE = [
+    "<html><head><title>T</title></head><body>" + ARTICLE % "<script>for(i=0;i<n;i++)f(i)</script>",
+    "<html><head><title>T</title></head><body>" + ARTICLE % "<style>a:after{content:'<b'}</style><textarea>a <b</textarea>",
+    "<html><head><script>if(a<b)c='\"'</script>\n<title>1 <2</title></head><body>" + ARTICLE % "",
+    "<html><head>\n<meta charset=utf-8>\n<title>T</title>\n" + ARTICLE % "",
+    "<html><head><noscript><link href=x></head><body>" + ARTICLE % "",
+    "<html><head><title>T<body>" + ARTICLE % "",
+]
+
+
+@pytest.mark.parametrize("html", WHOLE)
+def test_skipped_elements_end(html):
+    assert extract_texts([html], page_model()) == [f"Mill {(PROSE * 5).strip()}"]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "<!-- open", "<p", "<script>x", "</div></div>", "<div>" * 3000, "a < b & c"]
     rows = [(i, None, html, 1) for i, html in enumerate(odd)]

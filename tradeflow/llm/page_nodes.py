@@ -17,8 +17,13 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
-UNREAD = frozenset("script style head title template noscript svg iframe textarea select button object math".split())
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements whose content is text up to their own end tag, whatever it looks like.
+# A title that was left open ends at the body.
+_RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>{also}", re.I) for name, also in
+            (("script", ""), ("style", ""), ("textarea", ""), ("title", r"|(?=<body[\s>])"))}
+IN_HEAD = frozenset("title base basefont bgsound link meta script style noscript template".split())
+UNREAD = frozenset("script style title template noscript svg iframe textarea select button object math".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 # Elements that end when another of the same group starts.
@@ -81,7 +86,7 @@ def read_page(html: str) -> Page:
     """Nodes of a page; node 0 is the page itself. Open elements end with it."""
     page = Page()
     page.add(-1, 0, (0, 0), None, True)
-    stack, links, block, skip = [("", 0)], 0, True, ""
+    stack, links, block, skip, head = [("", 0)], 0, True, "", False
 
     def close(down_to: int) -> None:
         nonlocal links
@@ -91,10 +96,19 @@ def read_page(html: str) -> Page:
             links -= name == "a"
         del stack[down_to:]
 
+    def start_body() -> None:
+        nonlocal head
+        head = False
+        stack.append(("body", page.add(-1, stack[-1][1], (0, 0), None, True)))
+
     def text(start: int, stop: int) -> None:
         nonlocal block
         if start < stop and not skip:
             own = html[start:stop]
+            if head:
+                if own.isspace():
+                    return
+                start_body()
             own = unescape(own) if "&" in own else own
             if not block and page.text[-1] is not None and page.parent[-1] == stack[-1][1]:
                 page.text[-1] += own
@@ -104,18 +118,32 @@ def read_page(html: str) -> Page:
             page.link_chars[-1] += len(own) if links else 0
 
     done = 0
-    for token in _TOKEN.finditer(html):
+    while token := _TOKEN.search(html, done):
         text(done, token.start())
         done = token.end()
         closing, name, attributes = token.groups()
         if name is None:
             continue
         name = name.lower()
+        if name in _RAW_END and not closing and not attributes.endswith("/"):
+            end = _RAW_END[name].search(html, done)
+            done = end.end() if end else len(html)
+            block = True
+            continue
         if skip:
-            if name == skip and closing or skip in ("head", "title") and name == "body":
+            head_ends = head and (name == "body" or name == "head" and closing)
+            if name == skip and closing or head_ends:
                 skip = ""
-            if name != "body":
+            if not head_ends:
                 continue
+        if name == "head":
+            head, block = not closing, True
+            continue
+        if head and not closing and name not in IN_HEAD:
+            # The head's end tag and the body's start tag may be missing.
+            head = False
+            if name != "body":
+                start_body()
         if name not in INLINE:
             block = True
         if closing:
