@@ -65,6 +65,12 @@ def test_skipped_elements_end(html):
     assert extract_texts([html], page_model()) == [f"Mill {(PROSE * 5).strip()}"]
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mspace width=1em /><mn>4</mn></mrow></math>"
+    html = f"<html><body><article><h1>Mill</h1><p>{PROSE * 3}If {formula}, stop.</p><p>{PROSE * 2}</p></article>"
+    assert extract_texts([html], page_model()) == [f"Mill {PROSE * 3}If x2=4, stop. {(PROSE * 2).strip()}"]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "<!-- open", "<p", "<script>x", "</div></div>", "<div>" * 3000, "a < b & c"]
     rows = [(i, None, html, 1) for i, html in enumerate(odd)]

@@ -22,15 +22,16 @@ _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>{also}", re.I) for name, also in
             (("script", ""), ("style", ""), ("textarea", ""), ("title", r"|(?=<body[\s>])"))}
 IN_HEAD = frozenset("title base basefont bgsound link meta script style noscript template".split())
-UNREAD = frozenset("script style title template noscript svg iframe textarea select button object math".split())
+UNREAD = frozenset("script style title template noscript svg iframe textarea select button object".split())
 VOID = frozenset("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark math q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 # Elements that end when another of the same group starts.
 ENDED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"),
                     "th": ("td", "th"), "option": ("option",)}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                            "header hr main menu nav ol p pre section table ul".split())
+HTML = UNREAD | VOID | INLINE | ENDS_PARAGRAPH | ENDED_BY_SIBLING.keys() | {"body", "html"}
 
 TAGS = ("article", "main", "section", "div", "p", "h1", "h2", "ul", "li", "nav", "header", "footer", "aside",
         "form", "table", "blockquote", "pre", "figure", "#text")
@@ -86,14 +87,15 @@ def read_page(html: str) -> Page:
     """Nodes of a page; node 0 is the page itself. Open elements end with it."""
     page = Page()
     page.add(-1, 0, (0, 0), None, True)
-    stack, links, block, skip, head = [("", 0)], 0, True, "", False
+    stack, links, formulas, block, skip, head = [("", 0)], 0, 0, True, "", False
 
     def close(down_to: int) -> None:
-        nonlocal links
+        nonlocal links, formulas
         for (_, above), (name, at) in zip(stack[down_to - 1:], stack[down_to:], strict=False):
             if at != above:
                 page.end[at] = len(page.tag)
             links -= name == "a"
+            formulas -= name == "math"
         del stack[down_to:]
 
     def start_body() -> None:
@@ -144,6 +146,8 @@ def read_page(html: str) -> Page:
             head = False
             if name != "body":
                 start_body()
+        if formulas and name not in HTML:  # parts of a formula leave only their text
+            continue
         if name not in INLINE:
             block = True
         if closing:
@@ -168,6 +172,7 @@ def read_page(html: str) -> Page:
                 at = page.add(_NUMBER.get(name, -1), at, words, None, block)
             stack.append((name, at))
             links += name == "a"
+            formulas += name == "math"
     text(done, len(html))
     close(1)
     page.end[0] = len(page.tag)
