@@ -8,6 +8,8 @@ folder and reads it again, so a lost executor never repeats earlier stages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,26 +27,44 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def _judged(docs: DataFrame, rejected: Callable[[DataFrame, DataFrame | None], DataFrame],
+            labels: DataFrame | None = None, once: bool = False) -> DataFrame:
+    """docs without the documents that rejected(docs, labels) names by doc_id.
+
+    Rows that share a doc_id are judged one by one, as their texts may differ:
+    then row numbers stand in for doc_id. once: of rows with the same doc_id
+    and words only one stays.
+    """
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return _without(docs, rejected(docs, labels))
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    if once:
+        words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+        rows = rows.withColumns({"_words": words, "_unnamed": F.when(F.col("doc_id").isNull(), F.col("_row"))})
+        rows = rows.dropDuplicates(["doc_id", "_unnamed", "_words"]).drop("_words", "_unnamed")
+    rows = stored(rows, "numbered-documents")
+    own = rows.select(F.when(F.col("doc_id").isNotNull(), F.col("_row")).alias("doc_id"), "text")
+    if labels is not None:
+        labels = rows.select("doc_id", "_row").join(labels, "doc_id").select(F.col("_row").alias("doc_id"), "quality")
+    lost = rejected(own, labels).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(lost, "_row", "left_anti").select(docs.columns)
+
+
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are unlikely to be of good quality."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(5, 0))
-    return _without(docs, quality_scores(docs, labels).where(F.col("score") < LEAST_QUALITY))
+    return _judged(docs, lambda own, known: quality_scores(own, known).where(F.col("score") < LEAST_QUALITY), labels)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the rule policy."""
-    return _without(docs, rule_ledger(docs).where(fails(RULE_POLICY)))
+    return _judged(docs, lambda own, _: rule_ledger(own).where(fails(RULE_POLICY)))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one row of it."""
-    single = _without(docs, near_duplicates(docs).where(~F.col("kept")))
-    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"),
-                      "repeated-documents")
-    if repeated.isEmpty():
-        return single
-    once = single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return _without(single, repeated).unionByName(once)
+    return _judged(docs, lambda own, _: near_duplicates(own).where(~F.col("kept")), once=True)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

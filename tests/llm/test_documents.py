@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradeflow.llm import language_model
 from tradeflow.llm.language import UNKNOWN, language_predictions
 from tradeflow.llm.language_model import language_model_scores
@@ -234,3 +235,19 @@ def test_section_tokens_add_up(spark):
         assert totals["first"][i] == totals["last"][i] == pytest.approx(totals["share"][i])
     assert list(allocate(np.array([2, 6]), np.array([0, 4, 6]), "share")) == [1.5, 0.5]
     assert list(allocate(np.array([2, 6]), np.array([0, 4, 6]), "first")) == [2, 0]
+
+
+def test_pipeline_judges_texts_with_one_id_apart(spark, scratch):
+    first, second, third = _texts(12, 3, longest=400)
+    bad = "### $$ " * 40
+    rows = [(1, first), (1, second), (1, second), (1, bad), (2, third), (3, third + " end"), (4, ""), (4, " "),
+            (None, first), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    single = corpus_pipeline.near_duplicate_removal(spark, docs, "").collect()
+    assert sorted(r["doc_id"] or 0 for r in single if r["text"] not in (third, third + " end")) == [0, 0, 1, 1, 1, 4]
+    assert {r["text"] for r in single if r["doc_id"] == 1} == {first, second, bad}
+    assert len(single) == 7
+    good = docs.where(F.col("doc_id") == 1)
+    assert {r["text"] for r in corpus_pipeline.quality_rules(spark, good, "").collect()} == {first, second}
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.quality_classifier(spark, good, scratch).columns == docs.columns
