@@ -17,9 +17,12 @@ from tradeflow.llm.mixing import mixing_rates
 from tradeflow.llm.near_duplicates import near_duplicates
 from tradeflow.llm.packing import packed_documents as pack_documents
 from tradeflow.llm.page_texts import page_texts as extract_page_texts
+from tradeflow.llm.personal_data import KINDS, personal_data
 from tradeflow.llm.quality_classifier import quality_scores
 from tradeflow.llm.quality_rules import fails, rule_ledger
+from tradeflow.llm.source_audit import source_divergence
 from tradeflow.llm.token_counts import section_token_counts as count_section_tokens
+from tradeflow.llm.whitening import whitened_embeddings as whiten
 
 LEAST_QUALITY = 0.3
 RULE_POLICY = "web-1"
@@ -100,3 +103,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document."""
     return count_section_tokens(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each language's sources differ, and the terms that tell them apart."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts per kind, the places of
+    all spans as kind:start:end, and a digest of those that patterns find."""
+    found = personal_data(_table(spark, data_dir, "documents"))
+
+    def places(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(places("base"), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four main components, each with unit variance."""
+    return whiten(_table(spark, data_dir, "embeddings"))
