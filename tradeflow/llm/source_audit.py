@@ -26,7 +26,7 @@ BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 # Counts that one shard holds: sources times terms.
-SHARD_CELLS = 1 << 21
+SHARD_CELLS = 1 << 18
 
 COUNTS_SCHEMA = "lang string, source string, term string, n long, docs long"
 PARTS_SCHEMA = "lang string, source string, part string, item string, value long"

@@ -8,6 +8,7 @@ counted in the sections it overlaps by an explicit rule.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -20,6 +21,10 @@ from tradeflow.llm.words import slices, text_bytes
 # How ranks files of this kind split a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# Runs of white space (as the pattern above means it) that are too long for its
+# search; the last one of a run belongs to the word after it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 # Who gets a token that crosses a border: the section of its first byte, of its
 # last byte, or each by the share of the token's bytes.
 RULES = ("first", "last", "share")
@@ -38,6 +43,17 @@ def _encoding(path: str) -> tuple[object, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def _token_ids(encoding: object, text: str) -> np.ndarray:
+    """Ids of the whole text. Long runs of white space are encoded by themselves,
+    cut where the pattern would cut them."""
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += [encoding.encode_to_numpy(text[done:run.start()]), encoding._encode_single_piece(text[run.start():end])]
+        done = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[done:])]).astype(np.int64)
+
+
 def allocate(token_ends: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per section. token_ends: the byte after each token; borders: each
     section's first byte, then the end of the text. An empty section gets none."""
@@ -63,7 +79,7 @@ def _counted(batches: Iterator[pa.RecordBatch], path: str, rule: str) -> Iterato
             rows, section, start, length, tokens = [], [], [], [], []
             for row, text in enumerate(part.column("text").to_pylist()):
                 own = data[offsets[row]:offsets[row + 1]]
-                ends = np.cumsum(sizes[encoding.encode_to_numpy(text or "")]) if len(own) else np.zeros(0, np.int64)
+                ends = np.cumsum(sizes[_token_ids(encoding, text)]) if len(own) else np.zeros(0, np.int64)
                 borders = np.concatenate([[0], np.flatnonzero(own == 10) + 1, [len(own)]])
                 chars = lead[offsets[row] + borders] - lead[offsets[row]]
                 n = len(borders) - 1

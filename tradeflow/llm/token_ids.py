@@ -12,7 +12,8 @@ REMEMBERED_WORDS = 1_000_000
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space and never joins
-    words across it. Special tokens' names in a text are ordinary text."""
+    words across it. As with the tokenizer itself, a special token's name in a
+    text stands for that token."""
 
     def __init__(self, path: str) -> None:
         # One encoding thread per task: Spark runs a task on every core.
@@ -20,7 +21,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -64,7 +64,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each UTF-8 text."""
-        split = [text.lower().split() for text in texts]
+        split = [_folded(text).split() for text in texts]
         unknown = list({word for words in split for word in words if word not in self.places})
         if unknown:
             known = len(self.places)
@@ -83,6 +83,13 @@ class WordTokenizer:
         return self.ids[shift + np.arange(len(shift))]
 
 
+def _folded(text: bytes) -> bytes:
+    """The text in lower case where that leaves its ids alone, so that fewer
+    words are distinct. Other letters may compose with accents before the
+    tokenizer lowers them, and special tokens' names keep their case."""
+    return text.lower() if text.isascii() and b"<|" not in text else text
+
+
 _loaded: dict[str, WordTokenizer] = {}
 
 
