@@ -1,10 +1,13 @@
 """Embedding links against brute force, and page texts of known pages."""
 
+import time
+
 import numpy as np
 import pytest
 
 from tradeflow.llm.embedding_links import linked_embeddings
 from tradeflow.llm.lattice import NEIGHBOURS, nearest_points
+from tradeflow.llm.page_nodes import read_page
 from tradeflow.llm.page_texts import extract_texts, page_model, page_texts
 
 
@@ -71,6 +74,38 @@ def test_formulas_stay_in_their_sentence():
     assert extract_texts([html], page_model()) == [f"Mill {PROSE * 3}If x2=4, stop. {(PROSE * 2).strip()}"]
 
 
+# Made up for the test: what stands inside an article, and what is left of it.
+INSIDE = [
+    ("<p>The <span class=author>Anna Berg</span> wrote <b class='widget meta'>this</b>.</p>", "The Anna Berg wrote this."),
+    ("<h2><a href=/x>The river and the mill</a></h2>", "The river and the mill"),
+    ("<p><a href=/x>All about the old mill, the river and its people.</a></p>", "All about the old mill, the river and its people."),
+    ("<p><a title=Bob's href=/b>Bob</a> and <a title=Ann's>Ann</a> left.</p>", "Bob and Ann left."),
+    ("<button>Share<p>The mill was sold in spring, and nobody knew why.</p>", "The mill was sold in spring, and nobody knew why."),
+    ("<div><select><option>One<option>Two</div><p>The mill was sold in spring, and nobody knew why.</p>",
+     "The mill was sold in spring, and nobody knew why."),
+    ("<button><div>Share</div></button><textarea>a </p> b</textarea>", ""),
+    ("<p>See <svg viewBox='0 0 9 9'><path d='M0'/><text>north</text><text>south</text></svg></p>", "See north south"),
+    ("<p>A film: <object data=x.swf><param name=a>no player, no film</object>.</p>", "A film: no player, no film."),
+    ("<script src=/js/>var a=1;</script>", ""),
+    ("<p>If a <b and b < c, then a < c.</p>", "If a <b and b < c, then a < c."),
+]
+
+
+@pytest.mark.parametrize("inner, text", INSIDE)
+def test_article_text_stays_whole(inner, text):
+    whole = f"Mill {PROSE * 3}{text} {PROSE * 2}".split()
+    assert extract_texts([f"<html><body>{ARTICLE % inner}"], page_model()) == [" ".join(whole)]
+
+
+def test_broken_markup_is_read_in_one_go():
+    for part in ("<a ", "a <b ", "<a href=\"", "<a b=\"<a \" ", "<a b='<a \"'", "<!", "<!--", "<script>", "<button>", "<i><p>",
+                 "</script ", "<select><", "<div></p>", "<b>a</b>", "&", "<title>", "<a b=c>", "<svg><text>"):
+        begun = time.perf_counter()
+        page = read_page("<p>start" + part * (1_000_000 // len(part)))
+        assert page.text[2] is None or page.text[2].startswith("start")
+        assert time.perf_counter() - begun < 10, part
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "<!-- open", "<p", "<script>x", "</div></div>", "<div>" * 3000, "a < b & c"]
     rows = [(i, None, html, 1) for i, html in enumerate(odd)]

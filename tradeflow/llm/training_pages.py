@@ -60,8 +60,14 @@ def training_page(random: np.random.Generator) -> str:
     def form() -> str:
         return f"<form><label>{sentence()[:20]}</label><input name=\"q\"> {sentence()[:15] * chance(0.5)}</form>"
 
+    def heading(tag: str) -> str:
+        text = MARK + sentence()
+        return f"<{tag}><a href=\"/z\">{text}</a></{tag}>" if chance(0.2) else f"<{tag}>{text}</{tag}>"
+
     def paragraph() -> str:
-        text = MARK + prose(12)
+        text = MARK + (prose(12) if chance(0.8) else sentence())
+        if chance(0.05):
+            return f"<p><a href=\"/y\">{MARK}{prose(2)}</a></p>"
         if chance(0.2):
             cut = text.find(" ", len(text) // 2) + 1
             inner = "a href=\"/y\"" if chance(0.5) else "b"
@@ -71,12 +77,12 @@ def training_page(random: np.random.Generator) -> str:
         if chance(0.06):
             return f"<blockquote>{text}</blockquote>"
         if chance(0.06):
-            return f"<h2>{MARK}{sentence()}</h2><p>{text}</p>"
+            return f"{heading('h2')}<p>{text}</p>"
         if chance(0.04):
             return f"<table><tr><td>{MARK}{sentence()}</td><td>{text}</td></tr></table>"
         return f"<p>{text}<br>" if chance(0.1) else f"<p>{text}</p>" if chance(0.92) else f"<div>{text}</div>"
 
-    title = f"<h1>{MARK}{sentence()}</h1>"
+    title = heading("h1")
     inner = [paragraph() for _ in range(random.integers(1, 14))]
     for make, p in ((lambda: element(pick(NOTES), side_text(3)), 0.3), (lambda: element(pick(SIDES), links()), 0.15),
                     (form, 0.1), (comments, 0.12)):
