@@ -138,12 +138,13 @@ def test_latest_trades_and_sketch_state(spark, scratch):
 
 def test_snapshot_sql_line_sink_and_csv_archive(spark, scratch):
     from tradeflow.operators.validation import accepted_trades, validate_lines
-    from tradeflow.sources.archive import read_csv_archive
+    from tradeflow.sources.archive import TradeArchive
 
     landing = os.path.join(scratch, "landing")
     files = [_file_rows(40 + k, start=k * 300) for k in range(2)]
     _land(spark, landing, 0, files[0])
     trades = _batch_trades(spark, [r for f in files for r in f])
+    archive = TradeArchive(os.path.join(scratch, "archive"))
 
     def run_all():
         lines = read_line_stream(spark, f"{landing}/*")
@@ -154,10 +155,9 @@ def test_snapshot_sql_line_sink_and_csv_archive(spark, scratch):
         sink = live.start_line_sink(accepted_trades(validate_lines(read_line_stream(spark, f"{landing}/*"))),
                                     os.path.join(scratch, "lines"), os.path.join(scratch, "sink"),
                                     trigger=ONCE)
-        archive = live.start_csv_archive(read_line_stream(spark, f"{landing}/*"),
-                                         os.path.join(scratch, "archive"), os.path.join(scratch, "arch"),
-                                         trigger=ONCE)
-        for job in (ranked, sink, archive):
+        archived = live.start_csv_archive(read_line_stream(spark, f"{landing}/*"), archive, os.path.join(scratch, "arch"),
+                                          trigger=ONCE)
+        for job in (ranked, sink, archived):
             job.await_termination()
         return ranked
 
@@ -170,8 +170,7 @@ def test_snapshot_sql_line_sink_and_csv_archive(spark, scratch):
                                     spark.read.text(os.path.join(scratch, "lines")).collect()])
     cols = ["market", "side", "price", "quantity", "ts"]
     assert sorted(map(tuple, relined.select(*cols).collect())) == sorted(map(tuple, trades.select(*cols).collect()))
-    archived = read_csv_archive(spark, os.path.join(scratch, "archive", "stream"))
-    assert sorted(map(tuple, archived.collect())) == sorted(map(tuple, trades.select(*cols).collect()))
+    assert sorted(map(tuple, archive.read(spark).collect())) == sorted(map(tuple, trades.select(*cols).collect()))
 
 
 def test_followed_sql_answers_continue_after_restart(spark, scratch):

@@ -12,8 +12,7 @@ from tradeflow.functions.parsing import DECIMAL_TEXT, TIMESTAMP_TEXT
 from tradeflow.operators import coverage, quality, validation
 from tradeflow.session import run_folder, use_utc
 from tradeflow.sources import tables
-from tradeflow.sources.archive import (ARCHIVE_OPTIONS, archive_rows, encode_trade_lines,
-                                       read_csv_archive)
+from tradeflow.sources.archive import ARCHIVE_OPTIONS, TradeArchive, encode_trade_lines
 from tradeflow.sources.watchlist import listed_markets, watchlist_scan as scan_watchlist
 
 # DuckDB form of the line rules: split at commas, then the reason chain.
@@ -184,21 +183,14 @@ WHERE market IS NOT NULL AND side IS NOT NULL AND price IS NOT NULL AND quantity
   AND ts IS NOT NULL
 """
 
-def append_csv_archive(trades: DataFrame, archive: str, run_id: str) -> None:
-    """Append trades to a headerless, unquoted CSV archive folder, in this
-    run's own partition so earlier contents stay as they are."""
-    (archive_rows(trades).write.mode("append").options(**ARCHIVE_OPTIONS)
-     .csv(f"{archive}/batch/run={run_id}"))
-
 
 def trade_csv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid trades of the line table to a CSV archive and return
     what this run added, read back as typed trades."""
     use_utc(spark)
-    archive = run_folder(spark, "trade_csv_archive")
-    run_id = "r1"
-    append_csv_archive(_line_trades(spark, data_dir), archive, run_id)
-    return read_csv_archive(spark, f"{archive}/batch/run={run_id}")
+    archive = TradeArchive(run_folder(spark, "trade_csv_archive"), ARCHIVE_OPTIONS)
+    archive.add(_line_trades(spark, data_dir), "lines")
+    return archive.read(spark)
 
 
 TRADE_CSV_ARCHIVE_SQL = "WITH " + VALIDATED_LINES_CTE + """

@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.plans.feed_jobs import FEED_HEALTH_BY_MARKET_SQL, HISTORY_INGEST_SQL
 from tradeflow.plans.line_reports import LISTED_CTE, VALIDATED_LINES_CTE
-from tradeflow.session import default_stream_partitions, run_folder, stream_partitions
+from tradeflow.session import default_stream_partitions, run_folder, stream_partitions, use_utc
 from tradeflow.sources import tables
+from tradeflow.sources.archive import TradeArchive
 from tradeflow.sources.lines import one_file_glob, read_line_stream
 from tradeflow.sources.watchlist import listed_markets
-from tradeflow.streaming import feed_stream, live, windows
+from tradeflow.streaming import feed_stream, live, ticker, windows
 
 DEFAULT_MARKET = "USD-QLX"
 ONCE = {"availableNow": True}
@@ -179,15 +181,52 @@ def live_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled feed computed by the streaming job over the response table."""
     out = run_folder(spark, "history_ingest_stream")
-    responses = feed_stream.read_response_stream(
-        spark, one_file_glob(tables.table_path(data_dir, tables.HISTORY_RESPONSES)))
     listed = listed_markets(tables.watchlist_lines(spark, data_dir))
     with stream_partitions(spark, default_stream_partitions(spark)):
-        job = feed_stream.start_history_ingest_stream(responses, listed, out, trigger=ONCE)
+        job = feed_stream.start_history_ingest_stream(_responses(spark, data_dir), listed, out, trigger=ONCE)
     job.await_termination()
     return feed_stream.read_feed(spark, out)
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream.read_response_stream(
+        spark, one_file_glob(tables.table_path(data_dir, tables.HISTORY_RESPONSES)))
+
+
+def live_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: responses by outcome, rejected elements and trades kept, counted as responses arrive."""
+    with stream_partitions(spark, default_stream_partitions(spark)):
+        job = feed_stream.live_feed_health(_responses(spark, data_dir), run_folder(spark, "live_feed_health"), trigger=ONCE)
+    job.await_termination()
+    return job.latest_snapshot(spark).select("market", *feed_stream.HEALTH_COUNTS)
+
+
+def live_market_board(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
+    """All rankings kept current from the polled feed: markets, sides, prices of one market, pairs, averages."""
+    listed = listed_markets(tables.watchlist_lines(spark, data_dir))
+    with stream_partitions(spark, default_stream_partitions(spark)):
+        job = feed_stream.live_market_board(_responses(spark, data_dir), listed, run_folder(spark, "live_market_board"),
+                                            market, trigger=ONCE)
+    job.await_termination()
+    return job.latest_snapshot(spark).drop("batch_id", "batch_time").orderBy("question", "rank")
+
+
+def live_market_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's last price, change, range and traded quantity over the latest 24 hours."""
+    job = _run(spark, data_dir, "live_market_ticker", ticker.live_market_ticker)
+    return ticker.latest_ticker(spark, job.out).drop("batch_time")
+
+
+def full_trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One CSV archive filled by a backfill of the history and by the line stream, read back whole."""
+    use_utc(spark)
+    out = run_folder(spark, "full_trade_archive")
+    archive = TradeArchive(f"{out}/archive")
+    archive.add(tables.trade_history(spark, data_dir), "history")
+    live.start_csv_archive(_lines(spark, data_dir), archive, out, trigger=ONCE).await_termination()
+    return archive.read(spark)
+
+
 def _sql(body: str, listed: bool = False) -> str:
     """DuckDB SQL over the validated lines (and the listed markets)."""
     return "WITH " + VALIDATED_LINES_CTE + ("," + LISTED_CTE if listed else "") + body
@@ -306,3 +345,43 @@ SELECT {_WINDOW_START} AS window_start, market,
        arg_max(price, (ts, price)) AS close, count(*)::BIGINT AS num_ops
 FROM trades GROUP BY 1, 2
 """)
+
+LIVE_FEED_HEALTH_SQL = FEED_HEALTH_BY_MARKET_SQL
+
+LIVE_MARKET_BOARD_SQL = f"""
+WITH feed AS ({HISTORY_INGEST_SQL}),
+g AS (
+  SELECT 'markets' AS question, market, NULL AS op, NULL AS price, count(*) AS n, NULL AS avg_price, 10 AS most
+  FROM feed GROUP BY market
+  UNION ALL SELECT 'sides', NULL, side, NULL, count(*), NULL, NULL FROM feed GROUP BY side
+  UNION ALL SELECT 'buy_prices', market, side, price, count(*), NULL, 5 FROM feed
+  WHERE market = 'USD-QLX' AND side = 'BUY' GROUP BY market, side, price
+  UNION ALL SELECT 'sell_prices', market, side, price, count(*), NULL, 5 FROM feed
+  WHERE market = 'USD-QLX' AND side = 'SELL' GROUP BY market, side, price
+  UNION ALL SELECT 'market_sides', market, side, NULL, count(*), NULL, 10 FROM feed GROUP BY market, side
+  UNION ALL SELECT 'average_prices', market, NULL, NULL, count(*), CAST(sum(price) AS DOUBLE) / count(*), NULL
+  FROM feed GROUP BY market),
+r AS (SELECT *, row_number() OVER (PARTITION BY question ORDER BY n DESC, market, op, price) AS rank FROM g)
+SELECT question, rank::INT AS rank, market, op, CAST(price AS DECIMAL(18, 8)) AS price, n::BIGINT AS num_ops,
+       CAST(avg_price AS DOUBLE) AS avg_price
+FROM r WHERE most IS NULL OR rank <= most
+"""
+
+LIVE_MARKET_TICKER_SQL = _sql(""",
+clock AS (SELECT max(received_at) AS now FROM trade_lines),
+t AS (SELECT trades.* FROM trades, clock WHERE ts <= now AND ts > now - INTERVAL 24 HOURS),
+m AS (SELECT market, arg_max(price, (ts, price)) AS last_price, arg_min(price, (ts, price)) AS open_price,
+             max(price) AS high, min(price) AS low, sum(quantity) AS qty, count(*) AS n
+      FROM t GROUP BY market)
+SELECT market, last_price, open_price,
+       CASE WHEN open_price <> 0 THEN CAST(last_price - open_price AS DOUBLE) / CAST(open_price AS DOUBLE) END AS change,
+       high, low, CAST(qty AS DECIMAL(28, 8)) AS total_qty, n::BIGINT AS num_ops
+FROM m
+""")
+
+FULL_TRADE_ARCHIVE_SQL = _sql("""
+SELECT market, side, price, quantity, ts FROM trades
+UNION ALL
+SELECT market, side, price, quantity, ts FROM trade_history
+WHERE market IS NOT NULL AND side IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL AND ts IS NOT NULL
+""")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None if its folder doesn't exist."""
     try:
-        return spark.read.parquet(f"{root}/commits")
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -25,7 +26,7 @@ def _committed(spark: SparkSession, root: str) -> DataFrame | None:
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Number of the newest committed version, or None for a new table."""
-    commits = _committed(spark, root)
+    commits = read_if_there(spark, f"{root}/commits")
     if commits is None:
         return None
     row = commits.agg(F.max("version").alias("v")).first()

@@ -31,7 +31,7 @@ from tradeflow.functions.parsing import quote_of
 from tradeflow.operators import activity, approx, signals
 from tradeflow.operators.validation import accepted_trades, rejected_lines, validate_lines
 from tradeflow.schemas import VOLUME
-from tradeflow.sources.archive import ARCHIVE_OPTIONS, archive_rows, encode_trade_lines
+from tradeflow.sources.archive import TradeArchive, encode_trade_lines
 from tradeflow.sources import store
 from tradeflow.sources.store import write_batch
 from tradeflow.streaming.state import batch_time_column, latest_batch, save_state, state_before
@@ -406,19 +406,22 @@ def live_line_validation(lines: DataFrame, out: str, trigger: dict | None = None
     return LiveJob(out, [_start(validated, "lines", out, trigger, "append", batch_fn=run)])
 
 
-def start_csv_archive(lines: DataFrame, archive: str, out: str,
+def start_batches(df: DataFrame, out: str, trigger: dict, run: Callable[[DataFrame, int], None],
+                  name: str = "batches") -> LiveJob:
+    """A job that hands every micro-batch to run(batch, batch_id)."""
+    return LiveJob(out, [_start(df, name, out, trigger, "append", batch_fn=run)])
+
+
+def start_csv_archive(lines: DataFrame, archive: TradeArchive, out: str, name: str = "stream",
                       trigger: dict | None = None) -> LiveJob:
-    """Append the valid trades of the stream to a headerless CSV archive.
+    """Add the valid trades of the stream to a CSV archive.
 
-    The file sink commits each micro-batch once, so every accepted line is
-    archived once across restarts.
+    Each micro-batch is one part, named by the stream and its number, so every
+    accepted line is archived once across restarts. Streams that fill one
+    archive need different names.
     """
-    trigger = trigger or DEFAULT_TRIGGER
-    rows = archive_rows(accepted_trades(validate_lines(lines)))
-    q = (rows.writeStream.outputMode("append").trigger(**trigger).format("csv")
-         .options(**ARCHIVE_OPTIONS).option("path", f"{archive}/stream")
-         .option("checkpointLocation", f"{out}/_checkpoints/archive").start())
-    return LiveJob(out, [q])
+    return start_batches(accepted_trades(validate_lines(lines)), out, trigger or DEFAULT_TRIGGER,
+                         lambda batch, batch_id: archive.add(batch, f"{name}-{batch_id}"), "archive")
 
 
 def start_line_sink(trades: DataFrame, path: str, out: str,

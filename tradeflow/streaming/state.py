@@ -53,6 +53,11 @@ def state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | N
     return earlier.where(F.col("batch_id") == last).drop("batch_id")
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """What one micro-batch wrote under root."""
+    return spark.read.parquet(f"{root}/batch_id={batch_id}")
+
+
 def save_state(df: DataFrame, root: str, batch_id: int) -> None:
     write_batch(df, root, batch_id)
 
