@@ -12,12 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import normalized
-from tradeflow.operators import feed
+from tradeflow.operators import feed, intervals
 from tradeflow.operators.validation import trades_from_lines
 from tradeflow.schemas import LINES, RESPONSES, TRADES
 from tradeflow.sources.archive import TradeArchive
 from tradeflow.sources.lines import read_line_stream
-from tradeflow.streaming import feed_stream, ticker
+from tradeflow.streaming import feed_stream, live, ticker, windows
 
 ONCE = {"availableNow": True}
 T0 = dt.datetime(2024, 1, 1)
@@ -125,3 +125,41 @@ def test_archive_brings_every_text_back_once(spark, scratch):
     assert archive.read(spark).count() == len(rows) + 2
     assert {r["part"]: (r["rows"], r["skipped_for_nulls"]) for r in archive.parts(spark).collect()} == {
         "may": (len(rows), 3), "june": (0, 0), "july": (2, 0)}
+
+
+def test_live_counts_across_restarts(spark, scratch):
+    """Totals from the history on, a watchlist that changes, running totals."""
+    landing = os.path.join(scratch, "in")
+    listing = [["USD-QLX", "QUIET"], ["USD-QLX", "EUR-BBB"], ["EUR-BBB"], ["USD-QLX"]]
+    history = spark.createDataFrame([("USD-QLX", None, None, None, None), ("OLD", "BUY", Decimal(3), None, None)], TRADES)
+    # Days apart, so that intervals close between the parts; none is late.
+    files = [[r for r in _lines(k, 60 * k) if "junk" not in r[0]] for k in range(4)]
+    for k, rows in enumerate(files):
+        files[k] = [(line.rsplit(",", 1)[0] + "," + arrival.isoformat(), arrival) for line, arrival in rows]
+    counted, last = {}, {}
+    for k, rows in enumerate(files):
+        _land(spark, landing, rows, LINES)
+        lines = read_line_stream(spark, landing, max_files_per_trigger=1)
+        outs = [os.path.join(scratch, x) for x in ("totals", "listed", "running")]
+        jobs = [live.live_totals_from_history(lines, outs[0], history, trigger=ONCE),
+                live.live_watchlist_coverage(lines, outs[1], lambda k=k: spark.createDataFrame([(m,) for m in listing[k]], "market string"),
+                                             trigger=ONCE),
+                windows.live_running_counts(lines, outs[2], trigger=ONCE)]
+        for job in jobs:
+            job.await_termination()
+        history = history.limit(0)  # read at the first start only
+        trades = trades_from_lines(spark.createDataFrame([r for f in files[:k + 1] for r in f], LINES)).collect()
+        totals = {r["market"]: tuple(r)[1:4] for r in _snapshot(spark, outs[0]).collect()}
+        assert totals == {"OLD": (1, 1, 0)} | {m: (n + (m == "USD-QLX"), n, 0) for m in ("USD-QLX", "EUR-BBB")
+                                              if (n := sum(t["market"] == m for t in trades))}
+        for t in trades_from_lines(spark.createDataFrame(rows, LINES)).collect():
+            if t["market"] in listing[k]:
+                counted[t["market"]] = counted.get(t["market"], 0) + 1
+                last[t["market"]] = max(t["ts"], last.get(t["market"], t["ts"]))
+        assert {r["market"]: (r["num_ops"], r["last_ts"]) for r in _snapshot(spark, outs[1]).collect()} == {
+            m: (counted.get(m, 0), last.get(m)) for m in listing[k]}
+    emitted = spark.read.parquet(f"{outs[2]}/windows")
+    assert 0 < emitted.count() == emitted.select("market", "window_start").distinct().count()
+    wanted = intervals.running_counts(spark.createDataFrame(trades, TRADES))
+    assert normalized(windows.final_running_counts(spark, outs[2]).select("window_start", "market", "num_ops", "total_ops").collect()) \
+        == normalized(wanted.select("window_start", "market", "num_ops", "total_ops").collect())

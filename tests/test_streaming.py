@@ -68,7 +68,8 @@ def test_snapshots_equal_batch_rankings(spark, scratch):
     assert quarantined == sum(1 for rows in files for v, _ in rows if v.count(",") < 4)
 
 
-def test_restart_continues_totals(spark, scratch):
+def test_restart_continues_totals(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live, "FOLD_BATCHES", 1)  # fold after every micro-batch
     landing = os.path.join(scratch, "landing")
     out = os.path.join(scratch, "totals")
     files = [_file_rows(10 + k, start=k * 300) for k in range(3)]
@@ -76,7 +77,6 @@ def test_restart_continues_totals(spark, scratch):
         _land(spark, landing, k, files[k])
     lines = read_line_stream(spark, f"{landing}/*")
     live.live_market_totals(lines, out, trigger=ONCE).await_termination()
-    assert live.compact_totals(spark, out, ["market"], "total_ops") >= 0
     _land(spark, landing, 2, files[2])
     lines = read_line_stream(spark, f"{landing}/*")
     live.live_market_totals(lines, out, trigger=ONCE).await_termination()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.plans.feed_jobs import FEED_HEALTH_BY_MARKET_SQL, HISTORY_INGEST_SQL
-from tradeflow.plans.line_reports import LISTED_CTE, VALIDATED_LINES_CTE
+from tradeflow.plans.line_reports import LISTED_CTE, VALIDATED_LINES_CTE, WATCHLIST_COVERAGE_SQL
 from tradeflow.session import default_stream_partitions, run_folder, stream_partitions, use_utc
 from tradeflow.sources import tables
 from tradeflow.sources.archive import TradeArchive
@@ -217,6 +217,27 @@ def live_market_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticker.latest_ticker(spark, job.out).drop("batch_time")
 
 
+def live_totals_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per market that start from the stored history and go on with the line stream."""
+    history = tables.trade_history(spark, data_dir)
+    job = _run(spark, data_dir, "live_totals_from_history",
+               lambda ln, out, **kw: live.live_totals_from_history(ln, out, history, **kw))
+    return job.latest_snapshot(spark).drop("batch_id", "batch_time")
+
+
+def live_watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live trade count of every listed market, following the watchlist when it changes."""
+    job = _run(spark, data_dir, "live_watchlist_coverage", lambda ln, out, **kw: live.live_watchlist_coverage(
+        ln, out, lambda: listed_markets(tables.watchlist_lines(spark, data_dir)), **kw))
+    return job.latest_snapshot(spark).drop("batch_id", "batch_time")
+
+
+def live_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of each market's trades per 20-second interval, all intervals final."""
+    job = _run(spark, data_dir, "live_running_counts", windows.live_running_counts)
+    return windows.final_running_counts(spark, job.out)
+
+
 def full_trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """One CSV archive filled by a backfill of the history and by the line stream, read back whole."""
     use_utc(spark)
@@ -379,6 +400,20 @@ SELECT market, last_price, open_price,
 FROM m
 """)
 
+LIVE_TOTALS_FROM_HISTORY_SQL = _sql(""",
+a AS (SELECT market, side, price FROM trades UNION ALL SELECT market, side, price FROM trade_history)
+SELECT market, count(*)::BIGINT AS total_ops, count(*) FILTER (WHERE side = 'BUY')::BIGINT AS buy_ops,
+       count(*) FILTER (WHERE side = 'SELL')::BIGINT AS sell_ops, CAST(sum(price) AS DOUBLE) / count(price) AS avg_price
+FROM a GROUP BY market
+""")
+
+LIVE_WATCHLIST_COVERAGE_SQL = WATCHLIST_COVERAGE_SQL
+
+LIVE_RUNNING_COUNTS_SQL = _sql(f""",
+c AS (SELECT {_WINDOW_START} AS window_start, market, count(*)::BIGINT AS num_ops FROM trades GROUP BY 1, 2)
+SELECT *, (sum(num_ops) OVER (PARTITION BY market ORDER BY window_start))::BIGINT AS total_ops FROM c
+""")
+
 FULL_TRADE_ARCHIVE_SQL = _sql("""
 SELECT market, side, price, quantity, ts FROM trades
 UNION ALL

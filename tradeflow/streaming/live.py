@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,10 +35,12 @@ from tradeflow.schemas import VOLUME
 from tradeflow.sources.archive import TradeArchive, encode_trade_lines
 from tradeflow.sources import store
 from tradeflow.sources.store import write_batch
-from tradeflow.streaming.state import batch_time_column, latest_batch, save_state, state_before
+from tradeflow.streaming.state import batch_time_column, latest_batch, read_batch, save_state, state_before
 
 # The original jobs publish every 20 seconds.
 DEFAULT_TRIGGER = {"processingTime": "20 seconds"}
+# Micro-batches whose changed totals are folded into the base at once.
+FOLD_BATCHES = 50
 # Counters per side of the frequent-levels sketch: error at most n / 1001.
 SKETCH_COUNTERS = 1000
 
@@ -258,15 +261,21 @@ def start_totals_table(lines: DataFrame, keys: Sequence, total: str, out: str,
     """Totals since start per key, upserted after each micro-batch.
 
     Update mode emits only the keys whose total changed; they are appended to
-    ``out/changes/batch_id=N``. ``current_totals`` reads the table: each key's
-    total from its newest batch.
+    ``out/changes``. After every FOLD_BATCHES micro-batches the job folds the
+    changes into a new base, so a reader never goes through more than two folds
+    of them. ``current_totals`` reads the table.
     """
     trigger = trigger or DEFAULT_TRIGGER
     validated = validate_lines(lines)
     totals = accepted_trades(validated).groupBy(*keys).agg(_count(total))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/changes", batch_id)
+        fold = batch_id // FOLD_BATCHES
+        write_batch(batch, f"{out}/changes/fold={fold}", batch_id)
+        if (batch_id + 1) % FOLD_BATCHES == 0:
+            names = [c for c in batch.columns if c != total]
+            current = current_totals(batch.sparkSession, out, names, total)
+            store.replace(batch.sparkSession, current.withColumn("fold", F.lit(fold).cast("long")), f"{out}/base")
 
     job = LiveJob(out, [_start(totals, "totals", out, trigger, "update", batch_fn=upsert)])
     if quarantine:
@@ -275,29 +284,17 @@ def start_totals_table(lines: DataFrame, keys: Sequence, total: str, out: str,
 
 
 def current_totals(spark: SparkSession, out: str, keys: Sequence[str], total: str) -> DataFrame:
-    """The totals table of start_totals_table: newest total per key.
-
-    Reads the newest compacted base (if any) plus the changes of later
-    batches, so the cost follows the changes since the last compaction.
-    """
-    changes = spark.read.parquet(f"{out}/changes").select(*keys, total, "batch_id")
+    """The totals table of start_totals_table: newest total per key, from the
+    newest base and the folds of changes after it."""
     base = store.read_latest(spark, f"{out}/base")
-    if base is not None:
-        upto = base.agg(F.max("upto_batch")).first()[0]
-        changes = (base.select(*keys, total, F.col("upto_batch").cast("int").alias("batch_id"))
-                   .unionByName(changes.where(F.col("batch_id") > upto)))
+    folded = -1 if base is None else base.agg(F.max("fold")).first()[0]
+    parts = [] if base is None else [base.select(*keys, total, F.lit(-1).alias("batch_id"))]
+    for fold in (folded + 1, folded + 2):
+        changes = store.read_if_there(spark, f"{out}/changes/fold={fold}")
+        if changes is not None:
+            parts.append(changes.select(*keys, total, "batch_id"))
     newest = F.max_by(F.col(total), F.col("batch_id"))
-    return changes.groupBy(*keys).agg(newest.alias(total))
-
-
-def compact_totals(spark: SparkSession, out: str, keys: Sequence[str], total: str) -> int:
-    """Fold the change log up to its newest batch into a new committed base
-    version of the totals table; change folders are left in place. Returns
-    the batch id the base covers."""
-    upto = spark.read.parquet(f"{out}/changes").agg(F.max("batch_id")).first()[0]
-    current = current_totals(spark, out, keys, total)
-    store.replace(spark, current.withColumn("upto_batch", F.lit(upto).cast("long")), f"{out}/base")
-    return int(upto)
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(newest.alias(total))
 
 
 def live_market_totals(lines: DataFrame, out: str, **kw) -> LiveJob:
@@ -313,31 +310,70 @@ def live_price_level_counts(lines: DataFrame, out: str, **kw) -> LiveJob:
 
 def start_batch_state(lines: DataFrame, step: Callable[[DataFrame, DataFrame | None], DataFrame],
                       finish: Callable[[DataFrame], DataFrame], out: str,
-                      trigger: dict | None = None) -> LiveJob:
+                      trigger: dict | None = None, initial: DataFrame | None = None) -> LiveJob:
     """A live job whose state is a table rewritten per micro-batch.
 
     ``step(valid_trades_of_batch, previous_state)`` returns the new state;
-    ``finish(state)`` the snapshot. Rejected lines are quarantined in the same
-    pass. All three outputs are written per batch id.
+    ``finish(state)`` the snapshot. Rejected lines are quarantined. All three
+    outputs are written per batch id. ``initial`` is the state before the first
+    micro-batch; it is stored at the first start and not read again at later ones.
     """
-    trigger = trigger or DEFAULT_TRIGGER
-    validated = validate_lines(lines)
+    if initial is not None and store.latest_version(initial.sparkSession, f"{out}/initial") is None:
+        store.replace(initial.sparkSession, initial, f"{out}/initial")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            write_batch(rejected_lines(batch), f"{out}/quarantine", batch_id)
-            previous = state_before(spark, f"{out}/state", batch_id)
-            state = step(accepted_trades(batch), previous)
-            save_state(state, f"{out}/state", batch_id)
-            saved = state_before(spark, f"{out}/state", batch_id + 1)
-            snapshot = finish(saved).withColumn("batch_time", batch_time_column())
-            write_batch(snapshot, f"{out}/snapshots", batch_id)
-        finally:
-            batch.unpersist()
-
-    return LiveJob(out, [_start(validated, "batches", out, trigger, "append", batch_fn=run)])
+        write_batch(rejected_lines(batch), f"{out}/quarantine", batch_id)
+        previous = state_before(spark, f"{out}/state", batch_id)
+        if previous is None and initial is not None:
+            previous = store.read_latest(spark, f"{out}/initial")
+        save_state(step(accepted_trades(batch), previous), f"{out}/state", batch_id)
+        snapshot = finish(read_batch(spark, f"{out}/state", batch_id))
+        write_batch(snapshot.withColumn("batch_time", batch_time_column()), f"{out}/snapshots", batch_id)
+
+    return start_batches(validate_lines(lines), out, trigger or DEFAULT_TRIGGER, run)
+
+
+def market_totals(trades: DataFrame) -> DataFrame:
+    """Per market: all trades, buys, sells, and the sum and number of prices."""
+    return trades.groupBy("market").agg(
+        _count("total_ops"), F.count_if(F.col("side") == "BUY").alias("buy_ops"), F.count_if(F.col("side") == "SELL").alias("sell_ops"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(38,8)").alias("price_sum"), F.count("price").alias("priced"))
+
+
+def live_totals_from_history(lines: DataFrame, out: str, history: DataFrame, **kw) -> LiveJob:
+    """Totals and average price per market over the stored history and all lines since.
+
+    The history is counted once, at the first start.
+    """
+    def step(trades: DataFrame, previous: DataFrame) -> DataFrame:
+        both = market_totals(trades).unionByName(previous)
+        return both.groupBy("market").agg(*[F.sum(c).cast(t).alias(c) for c, t in previous.dtypes if c != "market"])
+
+    def finish(state: DataFrame) -> DataFrame:
+        average = F.try_divide(F.col("price_sum").cast("double"), F.col("priced"))
+        return state.select("market", "total_ops", "buy_ops", "sell_ops", average.alias("avg_price"))
+
+    return start_batch_state(lines, step, finish, out, initial=market_totals(history), **kw)
+
+
+def live_watchlist_coverage(lines: DataFrame, out: str, read_listed: Callable[[], DataFrame], **kw) -> LiveJob:
+    """Trades and last trade time of every listed market, quiet ones included.
+
+    read_listed() gives the listed markets (market) and is called in every
+    micro-batch, so the job follows a list that changes. A market's trades count
+    while it is listed; off the list, it keeps its count for a return.
+    """
+    def step(trades: DataFrame, previous: DataFrame | None) -> DataFrame:
+        counts = trades.groupBy("market").agg(_count("num_ops"), F.max("ts").alias("last_ts"))
+        listed = read_listed().select("market").distinct().withColumn("listed", F.lit(True))
+        state = listed.join(counts, "market", "left").select("market", "num_ops", "last_ts", "listed")
+        if previous is not None:
+            state = state.unionByName(previous.withColumn("listed", F.lit(False)))
+        return state.groupBy("market").agg(F.coalesce(F.sum("num_ops"), F.lit(0)).alias("num_ops"),
+                                           F.max("last_ts").alias("last_ts"), F.max("listed").alias("listed"))
+
+    return start_batch_state(lines, step, lambda state: state.where("listed").drop("listed"), out, **kw)
 
 
 def live_latest_trades(lines: DataFrame, out: str, market: str, n: int = 5, **kw) -> LiveJob:

@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.functions.labels import side_balance
+from tradeflow.functions.parsing import MICROS_PER_DAY
 from tradeflow.operators.intervals import is_selloff
+from tradeflow.operators.scan import running_aggregate
 from tradeflow.operators.validation import accepted_trades, validate_lines
-from tradeflow.streaming.live import DEFAULT_TRIGGER, LiveJob
+from tradeflow.sources.store import write_batch
+from tradeflow.streaming.live import DEFAULT_TRIGGER, LiveJob, start_batches
+from tradeflow.streaming.state import read_batch, save_state, state_before
 
 INTERVAL = "20 seconds"
 DEFAULT_DELAY = "1 day"
@@ -122,6 +126,46 @@ def live_selloff_alert(lines: DataFrame, out: str, min_ops: int = 5, min_share:
                           finish=_selloffs(min_ops, min_share), **kw)
 
 
+def _running(counts: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Add total_ops, each market's count up to and including the interval,
+    going on from its total before."""
+    day = F.floor(F.unix_micros("window_start") / MICROS_PER_DAY)
+    running = running_aggregate(counts, ["market"], "window_start", "num_ops", "total_ops", day)
+    if before is None:
+        return running
+    earlier = before.select("market", F.col("total_ops").alias("_before"))
+    return running.join(earlier, "market", "left").withColumn(
+        "total_ops", F.col("total_ops") + F.coalesce("_before", F.lit(0))).drop("_before")
+
+
+def live_running_counts(lines: DataFrame, out: str, delay: str = DEFAULT_DELAY, trigger: dict | None = None) -> LiveJob:
+    """Running total of each market's trades per closed 20-second interval.
+
+    Intervals close in the order of time, so each micro-batch goes on from the
+    totals of the one before and its rows in ``out/windows`` never change.
+    """
+    trades = accepted_trades(validate_lines(lines)).withWatermark("ts", delay)
+    counts = _counts_per_window(trades, ["market"], {"num_ops": _count_all()}).select(
+        F.col("window.start").alias("window_start"), "market", "num_ops")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        before = state_before(batch.sparkSession, f"{out}/totals", batch_id)
+        write_batch(_running(batch, before), f"{out}/windows", batch_id)
+        totals = read_batch(batch.sparkSession, f"{out}/windows", batch_id).select("market", "total_ops")
+        if before is not None:
+            totals = totals.unionByName(before)
+        save_state(totals.groupBy("market").agg(F.max("total_ops").alias("total_ops")), f"{out}/totals", batch_id)
+
+    return start_batches(counts, out, trigger or DEFAULT_TRIGGER, run, "windows")
+
+
+def final_running_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Every interval of a job whose input has ended: emitted plus open ones."""
+    emitted = spark.read.parquet(f"{out}/windows").drop("batch_id")
+    totals = emitted.groupBy("market").agg(F.max("total_ops").alias("total_ops"))
+    return emitted.unionByName(_running(open_windows(spark, out, ["market"], ["num_ops"]), totals))
+
+
 def final_interval_counts(spark: SparkSession, out: str) -> DataFrame:
     return final_windows(spark, out, ["market"], ["num_ops"])
 
