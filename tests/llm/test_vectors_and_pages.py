@@ -5,7 +5,7 @@ import time
 import numpy as np
 import pytest
 
-from tradeflow.llm.embedding_links import linked_embeddings
+from tradeflow.llm.embedding_links import cell_codes, fineness, linked_embeddings, sign_codes
 from tradeflow.llm.lattice import NEIGHBOURS, nearest_points
 from tradeflow.llm.page_nodes import read_page
 from tradeflow.llm.page_texts import extract_texts, page_model, page_texts
@@ -33,10 +33,32 @@ def test_embedding_links_match_brute_force(spark):
     np.fill_diagonal(near, False)
     got = np.array([found[i]["n_links"] for i in range(len(vectors))])
     assert (got <= near.sum(axis=1)).all() and got.sum() >= 0.95 * near.sum()
+    group = np.arange(len(vectors))
+    while (lower := np.minimum(group, np.where(near, group, len(group)).min(axis=1))).tolist() != group.tolist():
+        group = lower
+    assert np.mean([found[i]["component_id"] == g for i, g in enumerate(group)]) >= 0.95
+    assert all(r["kept"] == (i == r["component_id"]) for i, r in found.items())
     assert all((found[len(vectors) + k]["n_links"], found[len(vectors) + k]["kept"]) == (0, True) for k in range(len(odd)))
     assert linked_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_meet_few_others_at_any_size():
+    random = np.random.default_rng(5)
+    for n in (10_000, 40_000):
+        x = random.normal(size=(n, 96))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        codes = cell_codes(x, *fineness(n))
+        _, sizes = np.unique(codes, return_counts=True)
+        assert 20 < (sizes * (sizes - 1)).sum() / n < 130
+        # Partners at a cosine of 0.9 exactly.
+        other = random.normal(size=(2000, 96))
+        other -= (other * x[:2000]).sum(axis=1, keepdims=True) * x[:2000]
+        near = 0.9 * x[:2000] + np.sqrt(0.19) * other / np.linalg.norm(other, axis=1, keepdims=True)
+        met = (codes[:2000, :, None] == cell_codes(near, *fineness(n))[:, None]).any(axis=(1, 2))
+        signs = np.bitwise_count((sign_codes(x[:2000]) ^ sign_codes(near)).view(np.uint64)).sum(axis=1)
+        assert met.mean() > 0.95 and signs.max() <= 38
+
+
 PROSE = "The river rose, and the old mill stood still. Nobody came for days. "
 PAGES = [
     (f"<nav><a href=x>Home</a><a href=y>News</a></nav><article><h1>A mill &amp; a river</h1><p>{PROSE * 3}"

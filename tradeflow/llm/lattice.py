@@ -42,9 +42,15 @@ def nearest_points(x: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], half, whole)
 
 
-def nearby_points(x: np.ndarray, probes: int) -> np.ndarray:
-    """(rows, 1 + probes, 8): the nearest point, then its neighbours that are
-    nearest to the row."""
-    point = nearest_points(x)
-    near = np.argpartition(-((x - point) @ NEIGHBOURS.T), probes, axis=1)[:, :probes]
-    return np.concatenate([point[:, None], point[:, None] + NEIGHBOURS[near]], axis=1)
+def nearby_keys(x: np.ndarray, probes: int) -> np.ndarray:
+    """(rows, 1 + probes, coordinates): the nearest point of every eight
+    coordinates of a row together, then the same with one of them moved to a
+    neighbour, those nearest to the row."""
+    rows, size = x.shape
+    point = nearest_points(x.reshape(-1, 8))
+    closer = ((x.reshape(-1, 8) - point) @ NEIGHBOURS.T).reshape(rows, -1)
+    best = np.argpartition(-closer, probes, axis=1)[:, :probes]
+    keys = np.repeat(point.reshape(rows, 1, size // 8, 8), 1 + probes, axis=1)
+    which, neighbour = np.divmod(best, len(NEIGHBOURS))
+    keys[np.arange(rows)[:, None], np.arange(1, 1 + probes), which] += NEIGHBOURS[neighbour]
+    return keys.reshape(rows, 1 + probes, size)
