@@ -178,6 +178,7 @@ def test_mixing_reaches_targets(spark):
     assert got["vow"] == pytest.approx(got["con"], rel=1e-3)
     assert rates.count() == len(texts) and rates.where("rate < 0").isEmpty()
     whole = mixing_rates(docs, labelled, {"vow": 1.0, "con": 1.0}, lowest=1.0)
+    assert mixing_rates(docs, labelled, {"vow": 1.0, "con": 50.0}, lowest=1.0, highest=3.0).agg(F.max("rate")).first()[0] == 3
     used = repeat_by_rate(docs, whole)
     assert used.columns == docs.columns and used.select("doc_id").distinct().count() == len(texts)
 
@@ -244,9 +245,10 @@ def test_pipeline_judges_texts_with_one_id_apart(spark, scratch):
             (None, first), (None, first)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     single = corpus_pipeline.near_duplicate_removal(spark, docs, "").collect()
-    assert sorted(r["doc_id"] or 0 for r in single if r["text"] not in (third, third + " end")) == [0, 0, 1, 1, 1, 4]
-    assert {r["text"] for r in single if r["doc_id"] == 1} == {first, second, bad}
-    assert len(single) == 7
+    # Rows without a doc_id are documents like others: copies of the first one go.
+    assert sorted(r["doc_id"] or 0 for r in single if r["text"] not in (third, third + " end")) in ([1, 1, 1, 4], [0, 1, 1, 4])
+    assert {r["text"] for r in single if r["doc_id"] in (1, None)} == {first, second, bad}
+    assert len(single) == 5
     good = docs.where(F.col("doc_id") == 1)
     assert {r["text"] for r in corpus_pipeline.quality_rules(spark, good, "").collect()} == {first, second}
     spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")

@@ -27,14 +27,15 @@ TOLERANCE = 1e-6
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
-                 lowest: float = 0.0) -> DataFrame:
+                 lowest: float = 0.0, highest: float = float("inf")) -> DataFrame:
     """(doc_id, n_words, posterior map, rate) per distinct doc_id of docs (doc_id, text).
 
     labelled: (doc_id, domain) of some documents; domains that targets doesn't
     name and nulls are left out. targets: weight of each domain, any sum. With
     lowest 0 the expected number of words stays as it is. With lowest 1 no
     document is used less than once, and the total is the smallest that allows
-    this.
+    this. No document is used more than highest times; a domain with too few words
+    then stays below its target.
 
     Rows with one doc_id are one document with all their words. Documents
     without words have rate 1 and the labels' shares as posterior. Domains
@@ -43,7 +44,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     names = sorted(targets)
     model, priors = _domain_words(docs, labelled.select("doc_id", "domain").where(F.col("domain").isin(names)), names)
     members = _posteriors(docs, model, priors)
-    rate = _fit_rates(members, np.array([targets[n] for n in names], float), lowest)
+    rate = _fit_rates(members, np.array([targets[n] for n in names], float), lowest, highest)
     posterior = F.map_from_arrays(F.array(*map(F.lit, names)), F.col("posterior"))
     return members.select("doc_id", "n_words", posterior.alias("posterior"), rate.alias("rate"))
 
@@ -103,12 +104,12 @@ def _posteriors(docs: DataFrame, model: DataFrame, priors: list[float]) -> DataF
         "doc_id", "n_words", F.transform("odds", lambda x: x / F.col("total")).alias("posterior")), "domain-posteriors")
 
 
-def _fit_rates(members: DataFrame, weights: np.ndarray, lowest: float) -> Column:
+def _fit_rates(members: DataFrame, weights: np.ndarray, lowest: float, highest: float) -> Column:
     """The rate of a row of members, as an expression over its posterior.
 
     With A the words of each document times its posterior, the step for the
     gap g is A' M^-1 g in the metric of document lengths, where M is the
-    domains' second moment: without the lower bound one step would close it.
+    domains' second moment: without bounds on the rate one step would close it.
     """
     size = len(weights)
     share = [F.col("posterior")[k] for k in range(size)]
@@ -130,7 +131,7 @@ def _fit_rates(members: DataFrame, weights: np.ndarray, lowest: float) -> Column
         moved = rate
         for k in range(size):
             moved = moved + share[k] * F.lit(float(step[k]))
-        rate = F.when(F.col("n_words") > 0, F.greatest(F.lit(float(lowest)), moved)).otherwise(F.lit(1.0))
+        rate = F.when(F.col("n_words") > 0, F.least(F.greatest(F.lit(float(lowest)), moved), F.lit(float(highest)))).otherwise(F.lit(1.0))
         before, current = current, np.array([x or 0.0 for x in members.agg(
             *[F.sum(words * rate * share[k]) for k in range(size)]).first()])
         if np.abs(current - before).max() <= TOLERANCE * max(total, 1.0):
