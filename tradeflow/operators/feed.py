@@ -301,6 +301,21 @@ def late_trade_report(responses: DataFrame) -> DataFrame:
             .select("poll_id", "market", "pos", "ts", "cursor_ts"))
 
 
+def complete_trades(stats: DataFrame) -> DataFrame:
+    """Every market's trades from overlapping responses, late ones included.
+
+    Trades have no identifier. Equal ones in one poll are different trades;
+    those in different polls are the same ones seen again. So a trade occurs as
+    often as in the poll that shows it most often. Counts are combined before
+    each shuffle, so a trade that every poll repeats costs one row per task.
+    """
+    trade = ["market", "side", "price", "quantity", "ts"]
+    valid = explode_elements(stats.where(F.col("n_valid") > 0)).where(F.col("reason").isNull())
+    in_poll = valid.groupBy(*trade, "poll_id").agg(F.count(F.lit(1)).alias("_n"))
+    copies = in_poll.groupBy(*trade).agg(F.max("_n").cast("int").alias("_n"))
+    return copies.select(*trade, F.explode(F.array_repeat(F.lit(0), F.col("_n"))).alias("_copy")).drop("_copy")
+
+
 def feed_health_by_market(responses: DataFrame) -> DataFrame:
     """Per market: responses by outcome, rejected elements of ok responses and
     trades kept after overlap removal."""

@@ -181,6 +181,17 @@ def upsert_cursors(spark: SparkSession, new: DataFrame, table: str) -> int:
 
 
 # DuckDB form of the feed rules, over distinct responses.
+def complete_trade_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of all saved responses once, late ones included; writes trades, rejects and outcomes."""
+    out = run_folder(spark, "complete_trade_record")
+    stats = feed.responses_with_stats(tables.history_responses(spark, data_dir))
+    stats.select("poll_id", "market", "status_code", "outcome", "n_trades").write.parquet(f"{out}/outcomes")
+    used = stats.where("outcome = 'ok'")
+    feed.rejected_elements(used).write.parquet(f"{out}/quarantine")
+    feed.complete_trades(used).write.parquet(f"{out}/trades")
+    return spark.read.parquet(f"{out}/trades")
+
+
 _ELEMENTS_CTE = r"""
 r AS (SELECT DISTINCT ON (poll_id, market) * FROM history_responses),
 lab AS (SELECT *, CASE WHEN status_code <> 200 THEN 'http_error'
@@ -265,6 +276,13 @@ WHERE cur.cursor_ts IS NOT NULL AND c.ts <= cur.cursor_ts
                   AND d.ts = c.ts)
 """
 
+COMPLETE_TRADE_RECORD_SQL = "WITH " + _ELEMENTS_CTE + """,
+p AS (SELECT market, side, price, quantity, ts, count(*) AS n FROM cand
+      GROUP BY market, side, price, quantity, ts, poll_id),
+m AS (SELECT market, side, price, quantity, ts, max(n) AS n FROM p GROUP BY ALL)
+SELECT market, side, price, quantity, ts FROM (SELECT *, unnest(range(n)) FROM m)
+"""
+
 _LISTED = r"""
 listed AS (SELECT DISTINCT regexp_replace(line, '[\r\n]+$', '') AS market FROM watchlist
            WHERE regexp_replace(line, '[\r\n]+$', '') <> '')

@@ -391,3 +391,22 @@ SELECT market, count(*)::BIGINT AS num_pairs, count(*) FILTER (sign(surplus) * s
        CASE WHEN min(surplus) < max(surplus) AND min(change) < max(change) THEN corr(surplus, change) END AS correlation
 FROM p GROUP BY market HAVING count(*) >= 3
 """
+
+
+def market_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of markets with one quote currency: how alike their daily price changes are."""
+    return signals.market_comovement(tables.trade_history(spark, data_dir))
+
+
+MARKET_COMOVEMENT_SQL = """
+WITH d AS (SELECT market, CAST(timezone('UTC', ts) AS DATE) AS day, arg_max(price, (ts, price)) AS close
+           FROM trade_history WHERE ts IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT split_part(d.market, '-', 1) AS quote, d.market, d.day,
+             CAST(d.close - p.close AS DOUBLE) / CAST(p.close AS DOUBLE) AS change
+      FROM d JOIN d AS p ON p.market = d.market AND p.day = d.day - 1 WHERE p.close > 0)
+SELECT a.quote, a.market AS market_a, b.market AS market_b, count(*)::BIGINT AS num_days,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END
+       AS correlation
+FROM c AS a JOIN c AS b ON a.quote = b.quote AND a.day = b.day AND a.market < b.market
+GROUP BY ALL HAVING count(*) >= 10
+"""
