@@ -8,8 +8,8 @@
 Batch reports print their first rows or write Parquet with --out. Live jobs
 stream the folder's line table once (everything available) and return their
 final result; their state and outputs go under spark.checkpoint.dir. With
---follow, a live job runs until stopped on a folder where line files arrive,
-publishes to --out every 20 seconds, and goes on from there when started again.
+--follow, a live job runs until stopped on a folder where files of lines (or of
+poll answers, for live_market_board and live_feed_health) arrive, publishes to --out every 20 seconds, and goes on from there when started again.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from pyspark.sql import SparkSession
 
 from tradeflow.plans import feed_jobs, history_reports, line_reports, live_jobs
 from tradeflow.session import build_session, default_stream_partitions, stream_partitions
+from tradeflow.sources import tables
 from tradeflow.sources.lines import read_line_stream
-from tradeflow.streaming import live, windows
+from tradeflow.sources.watchlist import listed_markets
+from tradeflow.streaming import feed_stream, live, ticker, windows
 
 _MODULES = (history_reports, line_reports, feed_jobs, live_jobs)
 
@@ -41,18 +43,30 @@ def jobs() -> dict:
 
 
 def live_starters() -> dict:
-    """Every live job function ``(lines, out, ...)`` that can run until stopped."""
-    return {name: fn for module in (live, windows) for name, fn in vars(module).items()
+    """Every live job function ``(lines or responses, ..., out, ...)`` that can run until stopped."""
+    return {name: fn for module in (live, windows, ticker, feed_stream) for name, fn in vars(module).items()
             if name.startswith("live_") and inspect.isfunction(fn)}
 
 
 def follow(spark: SparkSession, name: str, landing: str, out: str, max_files: int | None = None,
-           trigger: dict | None = None, **options: str) -> live.LiveJob:
-    """Start a live job on arriving Parquet line files; options it doesn't take are ignored."""
+           trigger: dict | None = None, tables_dir: str | None = None, **options: str) -> live.LiveJob:
+    """Start a live job on arriving Parquet files of trade lines, or of poll
+    answers if it takes those; options it doesn't take are ignored. tables_dir
+    holds the watchlist and the trade history, for jobs that use them."""
     start = live_starters()[name]
-    taken = {k: v for k, v in options.items() if k in inspect.signature(start).parameters}
+    takes = inspect.signature(start).parameters
+    taken = {k: v for k, v in options.items() if k in takes}
+    if not tables_dir and takes.keys() & {"listed", "read_listed", "history"}:
+        raise ValueError(f"{name} needs the folder of the watchlist and the trade history")
+    if "listed" in takes:
+        taken["listed"] = listed_markets(tables.watchlist_lines(spark, tables_dir))
+    if "read_listed" in takes:
+        taken["read_listed"] = lambda: listed_markets(tables.watchlist_lines(spark, tables_dir))
+    if "history" in takes:
+        taken["history"] = tables.trade_history(spark, tables_dir)
+    read = feed_stream.read_response_stream if "responses" in takes else read_line_stream
     with stream_partitions(spark, default_stream_partitions(spark)):
-        return start(read_line_stream(spark, landing, max_files_per_trigger=max_files), out, trigger=trigger, **taken)
+        return start(read(spark, landing, max_files_per_trigger=max_files), out=out, trigger=trigger, **taken)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -68,6 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--market", default=live_jobs.DEFAULT_MARKET, help="with --follow: market of one-market jobs")
     parser.add_argument("--question", default=live_jobs.SIDE_SHARES_QUESTION,
                         help="with --follow: SQL text for live_totals_sql")
+    parser.add_argument("--tables", help="with --follow: folder of the watchlist and the trade history")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     available = jobs()
@@ -80,7 +95,8 @@ def main(argv: list[str] | None = None) -> None:
         if args.job not in live_starters() or not args.data_dir or not args.out:
             parser.error(f"--follow needs a live job, a landing folder and --out; jobs: {', '.join(live_starters())}")
         spark = build_session(master=args.master)
-        follow(spark, args.job, args.data_dir, args.out, args.max_files, market=args.market, question=args.question)
+        follow(spark, args.job, args.data_dir, args.out, args.max_files, tables_dir=args.tables,
+               market=args.market, question=args.question)
         spark.streams.awaitAnyTermination()
         return
     if args.job not in available or not args.data_dir:
