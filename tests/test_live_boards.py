@@ -17,7 +17,7 @@ from tradeflow.operators.validation import trades_from_lines
 from tradeflow.schemas import LINES, RESPONSES, TRADES
 from tradeflow.sources.archive import TradeArchive
 from tradeflow.sources.lines import read_line_stream
-from tradeflow.streaming import feed_stream, live, ticker, windows
+from tradeflow.streaming import daily, feed_stream, live, ticker, windows
 
 ONCE = {"availableNow": True}
 T0 = dt.datetime(2024, 1, 1)
@@ -163,3 +163,47 @@ def test_live_counts_across_restarts(spark, scratch):
     wanted = intervals.running_counts(spark.createDataFrame(trades, TRADES))
     assert normalized(windows.final_running_counts(spark, outs[2]).select("window_start", "market", "num_ops", "total_ops").collect()) \
         == normalized(wanted.select("window_start", "market", "num_ops", "total_ops").collect())
+
+
+def test_price_jumps_are_appended_once_across_restarts(spark, scratch):
+    landing, out = os.path.join(scratch, "in"), os.path.join(scratch, "jumps")
+    # Seconds since the start and price: exactly 2% up, just less up and down, from and to 0; days apart, so intervals close.
+    files = [[("A", 0, "100"), ("A", 5, "1"), ("A", 5, "50"), ("A", 30, "51"), ("B", 0, "3")],
+             [("A", 300_000, "52.01999999"), ("A", 300_020, "50.9796"), ("B", 300_000, "0")],
+             [("A", 600_000, "50.9796"), ("A", 600_020, "49"), ("B", 600_000, "7"), ("B", 600_040, "1")]]
+    for rows in files:
+        lines = [(f"{m},BUY,{price},1,{(T0 + dt.timedelta(seconds=s)).isoformat()}", T0) for m, s, price in rows]
+        _land(spark, landing, lines + lines[:1], LINES)
+        windows.live_price_jump_alert(read_line_stream(spark, landing, max_files_per_trigger=1), out, trigger=ONCE).await_termination()
+    emitted = spark.read.parquet(f"{out}/alerts")
+    assert emitted.count() == 2  # the last part's intervals are still open
+    found = {(r["market"], int((r["window_start"] - T0).total_seconds())): (r["prev_close"], r["close"])
+             for r in windows.final_price_jumps(spark, out).collect()}
+    assert found == {("A", 20): (50, 51), ("A", 600_020): (Decimal("50.9796"), 49), ("B", 300_000): (3, 0), ("B", 600_040): (7, 1)}
+
+
+def test_daily_figures_follow_late_trades(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live, "FOLD_BATCHES", 2)
+    landing, out = os.path.join(scratch, "in"), os.path.join(scratch, "daily")
+    one = Decimal(1)
+    past = [("USD-QLX", None, Decimal(4), one, T0 - dt.timedelta(days=2)), ("USD-QLX", "BUY", Decimal(4), one, None),
+            ("USD-QLX", "BUY", None, one, T0), (None, "BUY", Decimal(2), one, T0)]
+    history, seen = spark.createDataFrame(past, TRADES), []
+    # The third part is older than the others, and its late trades change the days before them.
+    for rows in (_lines(1, 30), _lines(2, 100), _lines(3, 0), _lines(4, 60)):
+        _land(spark, landing, rows, LINES)
+        seen += rows
+        daily.live_daily_figures(read_line_stream(spark, landing, max_files_per_trigger=1), out, history, trigger=ONCE).await_termination()
+        history = history.limit(0)  # read at the first start only
+        trades = [tuple(t) for t in trades_from_lines(spark.createDataFrame(seen, LINES)).collect()] + [past[0], past[3]]
+        days, before, wanted = {}, {}, {}
+        for market, _, price, quantity, ts in trades:
+            days.setdefault((market, ts.date()), []).append((ts, price, quantity))
+        for (market, day), own in sorted(days.items(), key=lambda item: item[0][1]):
+            prices, close = [p for _, p, _ in own], max(own)[1]
+            last = before.get(market)
+            wanted[market, day] = (min(own)[1], max(prices), min(prices), close, sum(q for *_, q in own), len(own),
+                                   pytest.approx(float((close - last) / last)) if last else None)
+            before[market] = close
+        assert {(r["market"], r["day"]): tuple(r)[2:] for r in daily.current_figures(spark, out).collect()} == wanted
+    assert spark.read.parquet(f"{out}/quarantine").count() == 4

@@ -24,7 +24,7 @@ from tradeflow.session import build_session, default_stream_partitions, stream_p
 from tradeflow.sources import tables
 from tradeflow.sources.lines import read_line_stream
 from tradeflow.sources.watchlist import listed_markets
-from tradeflow.streaming import feed_stream, live, ticker, windows
+from tradeflow.streaming import daily, feed_stream, live, ticker, windows
 
 _MODULES = (history_reports, line_reports, feed_jobs, live_jobs)
 
@@ -44,7 +44,7 @@ def jobs() -> dict:
 
 def live_starters() -> dict:
     """Every live job function ``(lines or responses, ..., out, ...)`` that can run until stopped."""
-    return {name: fn for module in (live, windows, ticker, feed_stream) for name, fn in vars(module).items()
+    return {name: fn for module in (live, windows, ticker, daily, feed_stream) for name, fn in vars(module).items()
             if name.startswith("live_") and inspect.isfunction(fn)}
 
 

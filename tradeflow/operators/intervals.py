@@ -7,6 +7,8 @@ depend on the session zone. Trades without a time are left out.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,3 +85,26 @@ def price_candles(trades: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFra
                  F.min("price").alias("low"),
                  F.max_by("price", order).alias("close"),
                  F.count(F.lit(1)).alias("num_ops")))
+
+
+def with_previous_close(closes: DataFrame) -> DataFrame:
+    """Add prev_close to (market, window_start, close): the close of the market's
+    latest earlier interval, null for its first.
+
+    The latest earlier row is a running maximum, blocked by UTC day, so a market
+    that trades all the time isn't scanned by one task.
+    """
+    rows = closes.withColumn("_at", F.struct("window_start", "close"))
+    day = F.floor(F.unix_seconds("window_start") / SECONDS_PER_DAY)
+    earlier = running_aggregate(rows, ["market"], "window_start", "_at", "_earlier", day, how="max", inclusive=False)
+    return earlier.withColumn("prev_close", F.col("_earlier.close")).drop("_at", "_earlier")
+
+
+def price_jumps(closes: DataFrame, min_move: Decimal = Decimal("0.02")) -> DataFrame:
+    """(window_start, market, prev_close, close, change) where close is at least
+    min_move of a positive prev_close above or below it, compared exactly."""
+    close, before = F.col("close"), F.col("prev_close")
+    moved = close - before
+    return (closes.where((before > 0) & (F.abs(moved) >= before * F.lit(min_move)))
+            .select("window_start", "market", "prev_close", "close",
+                    (moved.cast("double") / before.cast("double")).alias("change")))

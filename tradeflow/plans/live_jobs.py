@@ -21,7 +21,7 @@ from tradeflow.sources import tables
 from tradeflow.sources.archive import TradeArchive
 from tradeflow.sources.lines import one_file_glob, read_line_stream
 from tradeflow.sources.watchlist import listed_markets
-from tradeflow.streaming import feed_stream, live, ticker, windows
+from tradeflow.streaming import daily, feed_stream, live, ticker, windows
 
 DEFAULT_MARKET = "USD-QLX"
 ONCE = {"availableNow": True}
@@ -238,6 +238,19 @@ def live_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.final_running_counts(spark, job.out)
 
 
+def live_price_jump_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings of markets whose price moves by 2% or more between two traded 20-second intervals."""
+    job = _run(spark, data_dir, "live_price_jump_alert", windows.live_price_jump_alert)
+    return windows.final_price_jumps(spark, job.out)
+
+
+def daily_market_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low, close, volume and change per market and UTC day, from the history and the line stream."""
+    history = tables.trade_history(spark, data_dir)
+    job = _run(spark, data_dir, "daily_market_figures", lambda ln, out, **kw: daily.live_daily_figures(ln, out, history, **kw))
+    return daily.current_figures(spark, job.out)
+
+
 def full_trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """One CSV archive filled by a backfill of the history and by the line stream, read back whole."""
     use_utc(spark)
@@ -414,6 +427,29 @@ c AS (SELECT {_WINDOW_START} AS window_start, market, count(*)::BIGINT AS num_op
 SELECT *, (sum(num_ops) OVER (PARTITION BY market ORDER BY window_start))::BIGINT AS total_ops FROM c
 """)
 
+LIVE_PRICE_JUMP_ALERT_SQL = _sql(f""",
+c AS (SELECT {_WINDOW_START} AS window_start, market, arg_max(price, (ts, price)) AS close FROM trades GROUP BY 1, 2),
+l AS (SELECT *, lag(close) OVER (PARTITION BY market ORDER BY window_start) AS prev_close FROM c)
+SELECT window_start, market, prev_close, close,
+       CAST(CAST(close AS DECIMAL(19, 8)) - prev_close AS DOUBLE) / CAST(prev_close AS DOUBLE) AS change
+FROM l WHERE prev_close > 0 AND abs(CAST(close AS DECIMAL(19, 8)) - prev_close) >= 0.02 * CAST(prev_close AS DECIMAL(19, 8))
+""")
+
+DAILY_MARKET_FIGURES_SQL = _sql(""",
+a AS (SELECT market, price, quantity, ts FROM trades
+      UNION ALL SELECT market, price, quantity, ts FROM trade_history
+      WHERE ts IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL),
+d AS (SELECT timezone('UTC', ts)::DATE AS day, market, arg_min(price, (ts, price)) AS open, max(price) AS high,
+             min(price) AS low, arg_max(price, (ts, price)) AS close, CAST(sum(quantity) AS DECIMAL(28, 8)) AS total_qty,
+             count(*)::BIGINT AS num_ops
+      FROM a GROUP BY 1, 2),
+l AS (SELECT *, lag(close) OVER (PARTITION BY market ORDER BY day) AS previous FROM d)
+SELECT * EXCLUDE (previous),
+       CASE WHEN previous <> 0 THEN CAST(CAST(close AS DECIMAL(19, 8)) - previous AS DOUBLE) / CAST(previous AS DOUBLE)
+       END AS change
+FROM l
+""")
+
 FULL_TRADE_ARCHIVE_SQL = _sql("""
 SELECT market, side, price, quantity, ts FROM trades
 UNION ALL

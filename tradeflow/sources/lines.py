@@ -2,8 +2,8 @@
 
 The live jobs read ``(value, received_at)`` rows from a landing folder of
 Parquet or text files (replayable, so restarts are exact), or from a TCP
-socket, the transport of the original feeder (not replayable: a restart
-cannot recover lines sent while the query was down).
+socket (not replayable: a restart cannot recover lines sent while the query
+was down).
 """
 
 from __future__ import annotations

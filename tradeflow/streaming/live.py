@@ -37,7 +37,7 @@ from tradeflow.sources import store
 from tradeflow.sources.store import write_batch
 from tradeflow.streaming.state import batch_time_column, latest_batch, read_batch, save_state, state_before
 
-# The original jobs publish every 20 seconds.
+# Live jobs publish every 20 seconds.
 DEFAULT_TRIGGER = {"processingTime": "20 seconds"}
 # Micro-batches whose changed totals are folded into the base at once.
 FOLD_BATCHES = 50
@@ -256,10 +256,12 @@ def live_top_turnover(lines: DataFrame, out: str, n: int = 10, **kw) -> LiveJob:
     return start_ranking(lines, aggregate, finish, out, **kw)
 
 
-def start_totals_table(lines: DataFrame, keys: Sequence, total: str, out: str,
+def start_totals_table(lines: DataFrame, aggregate: Callable[[DataFrame], DataFrame], keys: Sequence[str], out: str,
                        trigger: dict | None = None, quarantine: bool = True) -> LiveJob:
     """Totals since start per key, upserted after each micro-batch.
 
+    ``aggregate`` turns valid trades into one row per key, with any totals.
+
     Update mode emits only the keys whose total changed; they are appended to
     ``out/changes``. After every FOLD_BATCHES micro-batches the job folds the
     changes into a new base, so a reader never goes through more than two folds
@@ -267,14 +269,14 @@ def start_totals_table(lines: DataFrame, keys: Sequence, total: str, out: str,
     """
     trigger = trigger or DEFAULT_TRIGGER
     validated = validate_lines(lines)
-    totals = accepted_trades(validated).groupBy(*keys).agg(_count(total))
+    totals = aggregate(accepted_trades(validated))
+    names = [c for c in totals.columns if c not in keys]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         fold = batch_id // FOLD_BATCHES
         write_batch(batch, f"{out}/changes/fold={fold}", batch_id)
         if (batch_id + 1) % FOLD_BATCHES == 0:
-            names = [c for c in batch.columns if c != total]
-            current = current_totals(batch.sparkSession, out, names, total)
+            current = current_totals(batch.sparkSession, out, keys, *names)
             store.replace(batch.sparkSession, current.withColumn("fold", F.lit(fold).cast("long")), f"{out}/base")
 
     job = LiveJob(out, [_start(totals, "totals", out, trigger, "update", batch_fn=upsert)])
@@ -283,29 +285,30 @@ def start_totals_table(lines: DataFrame, keys: Sequence, total: str, out: str,
     return job
 
 
-def current_totals(spark: SparkSession, out: str, keys: Sequence[str], total: str) -> DataFrame:
-    """The totals table of start_totals_table: newest total per key, from the
+def current_totals(spark: SparkSession, out: str, keys: Sequence[str], *totals: str) -> DataFrame:
+    """The totals table of start_totals_table: newest totals per key, from the
     newest base and the folds of changes after it."""
     base = store.read_latest(spark, f"{out}/base")
     folded = -1 if base is None else base.agg(F.max("fold")).first()[0]
-    parts = [] if base is None else [base.select(*keys, total, F.lit(-1).alias("batch_id"))]
+    parts = [] if base is None else [base.select(*keys, *totals, F.lit(-1).alias("batch_id"))]
     for fold in (folded + 1, folded + 2):
         changes = store.read_if_there(spark, f"{out}/changes/fold={fold}")
         if changes is not None:
-            parts.append(changes.select(*keys, total, "batch_id"))
-    newest = F.max_by(F.col(total), F.col("batch_id"))
-    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(newest.alias(total))
+            parts.append(changes.select(*keys, *totals, "batch_id"))
+    newest = [F.max_by(F.col(total), F.col("batch_id")).alias(total) for total in totals]
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(*newest)
 
 
 def live_market_totals(lines: DataFrame, out: str, **kw) -> LiveJob:
     """Trade totals since start for every market, kept as a table."""
-    return start_totals_table(lines, ["market"], "total_ops", out, **kw)
+    return start_totals_table(lines, lambda t: t.groupBy("market").agg(_count("total_ops")), ["market"], out, **kw)
 
 
 def live_price_level_counts(lines: DataFrame, out: str, **kw) -> LiveJob:
     """Totals since start per market, side and price level (all markets)."""
-    return start_totals_table(lines, ["market", F.col("side").alias("op"), "price"], "num_ops",
-                              out, **kw)
+    keys = ["market", "op", "price"]
+    return start_totals_table(lines, lambda t: t.withColumnRenamed("side", "op").groupBy(*keys).agg(_count("num_ops")),
+                              keys, out, **kw)
 
 
 def start_batch_state(lines: DataFrame, step: Callable[[DataFrame, DataFrame | None], DataFrame],

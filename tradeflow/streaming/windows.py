@@ -15,6 +15,7 @@ state data source) rather than recomputed from input.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +23,12 @@ from pyspark.sql import types as T
 
 from tradeflow.functions.labels import side_balance
 from tradeflow.functions.parsing import MICROS_PER_DAY
-from tradeflow.operators.intervals import is_selloff
+from tradeflow.operators.intervals import is_selloff, price_jumps, with_previous_close
 from tradeflow.operators.scan import running_aggregate
 from tradeflow.operators.validation import accepted_trades, validate_lines
 from tradeflow.sources.store import write_batch
 from tradeflow.streaming.live import DEFAULT_TRIGGER, LiveJob, start_batches
-from tradeflow.streaming.state import read_batch, save_state, state_before
+from tradeflow.streaming.state import latest_batch, read_batch, save_state, state_before
 
 INTERVAL = "20 seconds"
 DEFAULT_DELAY = "1 day"
@@ -207,3 +208,48 @@ def final_price_candles(spark: SparkSession, out: str) -> DataFrame:
     return _candle_columns(final_windows(spark, out, ["market"],
                                          ["_first", "_last", "high", "low", "num_ops"],
                                          value_type=_CANDLE_STATE))
+
+
+def _following(closes: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Add prev_close to closes, going on from each market's latest close before."""
+    rows = closes.withColumn("_new", F.lit(True))
+    if before is not None:
+        rows = rows.unionByName(before.withColumn("_new", F.lit(False)))
+    return with_previous_close(rows).where("_new").drop("_new")
+
+
+def live_price_jump_alert(lines: DataFrame, out: str, min_move: Decimal = Decimal("0.02"), delay: str = DEFAULT_DELAY,
+                          trigger: dict | None = None) -> LiveJob:
+    """Warn when a market's price moves by min_move or more between two traded intervals.
+
+    An interval's price is that of its latest trade, the greatest among equal
+    times. Intervals close in the order of time, so an alert in ``out/alerts`` is
+    appended once and never changes. ``out/closes`` keeps the closed intervals,
+    ``out/latest`` each market's last one for the next micro-batch.
+    """
+    trades = accepted_trades(validate_lines(lines)).withWatermark("ts", delay)
+    closes = _counts_per_window(trades, ["market"], {"_last": F.max(F.struct("ts", "price"))}).select(
+        F.col("window.start").alias("window_start"), "market", F.col("_last.price").alias("close"))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = state_before(spark, f"{out}/latest", batch_id)
+        write_batch(_following(batch, before), f"{out}/closes", batch_id)
+        closed = read_batch(spark, f"{out}/closes", batch_id)
+        write_batch(price_jumps(closed, min_move), f"{out}/alerts", batch_id)
+        latest = closed.drop("prev_close")
+        if before is not None:
+            latest = latest.unionByName(before)
+        newest = F.max(F.struct("window_start", "close")).alias("_at")
+        save_state(latest.groupBy("market").agg(newest).select("market", "_at.*"), f"{out}/latest", batch_id)
+
+    return start_batches(closes, out, trigger or DEFAULT_TRIGGER, run, "windows")
+
+
+def final_price_jumps(spark: SparkSession, out: str, min_move: Decimal = Decimal("0.02")) -> DataFrame:
+    """Every alert of a job whose input has ended: appended ones and those of open intervals."""
+    emitted = spark.read.parquet(f"{out}/alerts").drop("batch_id")
+    still_open = open_windows(spark, out, ["market"], ["_last"], f"struct<_last:{_TS_PRICE}>").select(
+        "window_start", "market", F.col("_last.price").alias("close"))
+    latest = latest_batch(spark, f"{out}/latest").drop("batch_id")
+    return emitted.unionByName(price_jumps(_following(still_open, latest), min_move))
