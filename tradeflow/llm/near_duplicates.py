@@ -247,7 +247,11 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], chosen: object, size: int)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """Pairs whose full shingle sets reach the threshold."""
+    """Pairs whose full shingle sets reach the threshold.
+
+    Repeated pairs stay: an aggregation here would keep Spark from splitting the
+    join of a member that has very many pairs.
+    """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     sets = stored(_shingle_sets(texts, ids, size), "full-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -255,7 +259,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, min_percent: int) -
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return stored(pairs.join(left, "a").join(right, "b").where(common * 100 >= union * min_percent)
-                  .select("a", "b").distinct(), "document-links")
+                  .select("a", "b"), "document-links")
 
 
 def _inner_members(members: DataFrame, groups: DataFrame) -> DataFrame:
