@@ -1,8 +1,9 @@
 """Blocked running aggregates, approximate statistics and versioned tables
 against brute force on small inputs built here."""
 
+import datetime as dt
 import random
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from tradeflow.functions.parsing import parse_decimal
 from tradeflow.sources.archive import ARCHIVE_OPTIONS, archive_rows, read_csv_archive
-from tradeflow.operators import approx
+from tradeflow.operators import approx, signals
 from tradeflow.operators.scan import running_aggregate
+from tradeflow.schemas import TRADES
 from tradeflow.sources import store, tables
 
 
@@ -98,14 +100,16 @@ def test_count_families_add_up(spark):
     assert by_side == by_pair == total - null_sides
 
 
-def test_turnover_beyond_exact_range_falls_back_to_double(spark):
-    from tradeflow.operators import signals
+def test_turnover_of_any_size_is_exact(spark):
     big = Decimal("9999999999.99999999")
-    rows = [("USD-BIG", "BUY", big, big, None)] * 200 + [("USD-SMALL", "BUY", Decimal("2"), Decimal("3"), None)]
-    df = spark.createDataFrame(rows, "market string, side string, price decimal(18,8), quantity decimal(18,8), ts timestamp")
+    day = dt.datetime(2024, 1, 1)
+    rows = [("USD-BIG", "BUY", big, big, day)] * 200 + [("USD-SMALL", "BUY", Decimal(x), Decimal("0.1"), day) for x in "123"]
+    rows += [("USD-MINUS", "BUY", Decimal("-0.5"), Decimal("0.5"), day), ("EUR-TINY", "BUY", Decimal("0.00004026"), Decimal("1e-8"), day)]
+    df = spark.createDataFrame(rows, TRADES)
     got = {r["market"]: r["turnover"] for r in signals.market_turnover(df).collect()}
-    assert got["USD-SMALL"] == 6.0
-    assert abs(got["USD-BIG"] - 200 * float(big) ** 2) <= 1e-9 * got["USD-BIG"]
+    with localcontext(prec=60):
+        assert got == {"USD-SMALL": 0.6, "USD-BIG": float(200 * big * big), "USD-MINUS": -0.25, "EUR-TINY": 4.026e-13}
+        assert signals.quote_turnover_by_day(df).where("quote = 'USD'").first()["turnover"] == float(200 * big * big + Decimal("0.35"))
 
 
 def test_sketch_keeps_equally_frequent_items(spark):
