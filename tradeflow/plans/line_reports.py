@@ -13,6 +13,7 @@ from tradeflow.operators import coverage, quality, validation
 from tradeflow.session import run_folder, use_utc
 from tradeflow.sources import tables
 from tradeflow.sources.archive import ARCHIVE_OPTIONS, TradeArchive, encode_trade_lines
+from tradeflow.sources.store import write_by_outcome
 from tradeflow.sources.watchlist import listed_markets, watchlist_scan as scan_watchlist
 
 # DuckDB form of the line rules: split at commas, then the reason chain.
@@ -68,9 +69,7 @@ def run_line_validation(validated: DataFrame, out: str, run_id: str = "1") -> No
     split by outcome: ``kind=trades`` is the typed table of accepted lines and
     ``kind=quarantine`` holds rejected lines with their reason. Retrying a
     run with the same id replaces its partial output."""
-    kind = F.when(F.col("reason").isNull(), F.lit("trades")).otherwise(F.lit("quarantine"))
-    (validated.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind")
-     .parquet(f"{out}/lines/run_id={run_id}"))
+    write_by_outcome(validated, f"{out}/lines/run_id={run_id}")
 
 
 LINE_VALIDATION_SQL = "WITH " + VALIDATED_LINES_CTE + "SELECT * FROM validated"

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tradeflow.session import session_setting
+
 
 def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table, or None if its folder doesn't exist."""
@@ -57,3 +59,18 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     it), so a micro-batch replayed after a failure is stored once.
     """
     df.write.mode("overwrite").format(fmt).save(f"{root}/batch_id={batch_id}")
+
+
+def write_by_outcome(validated: DataFrame, path: str) -> None:
+    """Write validated lines in one pass, split by outcome: ``kind=trades`` is
+    the typed table of accepted lines and ``kind=quarantine`` holds rejected
+    lines with their reason. Replaces what is at ``path``.
+
+    Every task keeps a file of each kind open and writes rows as they come.
+    Otherwise Spark sorts a task's rows by kind first, which takes memory for
+    all of them.
+    """
+    kind = F.when(F.col("reason").isNull(), F.lit("trades")).otherwise(F.lit("quarantine"))
+    # Spark turns to sorting once this many files are open: one more than kinds.
+    with session_setting(validated.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        validated.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(path)
