@@ -16,7 +16,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
-@pytest.mark.parametrize("job", ["line_validation"])
+@pytest.mark.parametrize("job", ["line_validation", "live_line_validation"])
 def test_no_task_holds_its_lines_in_memory(spark, scratch, job):
     good, bad = "USD-QLX,BUY,1.5,2,2024-01-01T00:00:00", "USD-QLX,BUY"
     lines = [(good if i % 3 else bad, T0) for i in range(3000)]

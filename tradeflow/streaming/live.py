@@ -34,7 +34,7 @@ from tradeflow.operators.validation import accepted_trades, rejected_lines, vali
 from tradeflow.schemas import VOLUME
 from tradeflow.sources.archive import TradeArchive, encode_trade_lines
 from tradeflow.sources import store
-from tradeflow.sources.store import write_batch
+from tradeflow.sources.store import write_batch, write_by_outcome
 from tradeflow.streaming.state import batch_time_column, latest_batch, read_batch, save_state, state_before
 
 # Live jobs publish every 20 seconds.
@@ -438,9 +438,7 @@ def live_line_validation(lines: DataFrame, out: str, trigger: dict | None = None
     validated = validate_lines(lines)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        kind = F.when(F.col("reason").isNull(), F.lit("trades")).otherwise(F.lit("quarantine"))
-        (batch.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind")
-         .parquet(f"{out}/lines/batch_id={batch_id}"))
+        write_by_outcome(batch, f"{out}/lines/batch_id={batch_id}")
 
     return LiveJob(out, [_start(validated, "lines", out, trigger, "append", batch_fn=run)])
 
