@@ -99,6 +99,19 @@ def test_rejected_elements_and_cursor_ignore_them(spark):
     assert late == [(3, "USD-BTC", 3), (4, "USD-BTC", 3)]
 
 
+def test_late_trades_count_per_place_and_at_first_sight_only(spark):
+    def late(polls, extra=()):
+        found = feed.late_trade_report(_responses(spark, polls, extra)).collect()
+        return sorted((r["poll_id"], r["market"], r["pos"], r["ts"].second, r["cursor_ts"].second) for r in found)
+
+    polls = [(1, "A", [30]), (2, "A", [40, 20, 30, 20]), (3, "A", [50, 20, 20, 20]), (4, "A", [10]), (1, "B", [9]), (2, "B", [])]
+    odd = [(2, "A", 200, _body([40, 20, 30, 20]), T0), (3, "B", 200, None, T0), (None, "A", 200, _body([1]), T0),
+           (5, None, 200, _body([1]), T0), (5, "A", 200, _body([5], side=None), T0), (5, "B", None, _body([3]), T0)]
+    expected = [(2, "A", 1, 20, 30), (2, "A", 3, 20, 30), (4, "A", 0, 10, 50), (5, "B", 0, 3, 9)]
+    assert late(polls, odd) == expected
+    assert late([]) == []
+
+
 def test_resume_and_cursor_merge(spark):
     saved = spark.createDataFrame([("USD-BTC", T0 + dt.timedelta(seconds=30)), ("USD-ETH", None),
                                    ("USD-ZZZ", T0)], "market string, cursor_ts timestamp")

@@ -45,3 +45,13 @@ def test_latest_trades_limited_before_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_late_trade_report_parses_responses_once(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(feed_jobs.late_trade_report(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("posexplode(") == 1
+    assert plan.count("FileScan") == 1

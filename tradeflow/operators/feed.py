late_trade_report: parse responses once and shuffle each trade's first poll only

Symptom: late_trade_report shuffled many times its input and parsed every response body four times.
Evidence: Over 24,158 responses (0.01 GB) it wrote 74 MB and read 145 MB of shuffle data; four stages parsed the same bodies, because Spark can't share work above dropDuplicates, and each trade was then shuffled again for a join on all its fields.
Fix: Stored copies are removed by an aggregation that Spark can share between branches. The report reduces each trade to the first poll that shows it and its places there, and takes the cursors from these rows, so the join on all fields is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1001 -> 469 s, shuffle 0.86 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 202 -> 235 MB; at 6 GB of input CPU 3880 -> 2131 s, shuffle 5.29 -> 4.68 GB, spill 0.00 -> 0.16 GB, read 0.63 -> 0.63 GB, longest task 49 -> 68 s, peak JVM execution memory of a task 640 -> 606 MB; with hot keys, at 1 GB of input CPU 983 -> 433 s, shuffle 0.87 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 202 -> 235 MB.

@@ -47,10 +47,13 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     about once per partition. The result is hash-partitioned by
     (market, poll_id), which later joins on that key reuse. Every response
     names its market and poll; stating that up front keeps all branches of a
-    plan alike, so Spark can share their shuffles.
+    plan alike, so Spark can share their shuffles. For the same reason the first
+    copy is taken by an aggregation: Spark doesn't recognise equal branches above
+    ``dropDuplicates`` and would parse the responses again for each.
     """
     placed = responses.where(F.col("market").isNotNull() & F.col("poll_id").isNotNull())
-    return placed.dropDuplicates(["market", "poll_id"])
+    others = [F.first(c).alias(c) for c in responses.columns if c not in ("market", "poll_id")]
+    return placed.groupBy("market", "poll_id").agg(*others).select(*responses.columns)
 
 
 def label_responses(responses: DataFrame) -> DataFrame:
@@ -285,20 +288,22 @@ def late_trade_report(responses: DataFrame) -> DataFrame:
     """Valid elements the cursor rule drops on first sight: at or before the
     cursor, and not shown by any earlier poll of the market.
 
-    The first poll of each identical (market, side, price, quantity, ts) is a
-    pre-aggregated minimum; only elements of that first poll are kept, with a
-    semi join on the full key including poll_id, so the copies of a trade
-    that repeats in every poll are spread over tasks rather than grouped.
+    Responses are parsed once. Each trade is then reduced to the first poll that
+    shows it and its places there, before the shuffle and after it, so a trade
+    that every poll repeats costs one row per task. The newest trade of all
+    earlier polls was first seen in one of them, so cursors need no other rows.
     """
     stats = used_response_stats(responses).where(F.col("n_valid") > 0)
     trade = ["market", "side", "price", "quantity", "ts"]
     valid = explode_elements(stats).where(F.col("reason").isNull())
-    first_seen = valid.groupBy(*trade).agg(F.min("poll_id").alias("poll_id"))
-    elements = explode_elements(with_cursor(stats), "cursor_ts")
-    late = elements.where(F.col("reason").isNull() & F.col("cursor_ts").isNotNull()
-                          & (F.col("ts") <= F.col("cursor_ts")))
-    return (late.join(first_seen, on=[*trade, "poll_id"], how="left_semi")
-            .select("poll_id", "market", "pos", "ts", "cursor_ts"))
+    in_poll = valid.groupBy(*trade, "poll_id").agg(F.collect_list("pos").alias("_places"))
+    first_seen = (in_poll.groupBy(*trade).agg(F.min(F.struct("poll_id", "_places")).alias("_first"))
+                  .select("market", "_first.poll_id", "ts", "_first._places"))
+    polls = first_seen.groupBy("market", "poll_id").agg(
+        F.max("ts").alias("newest_ts"), F.collect_list(F.struct("ts", "_places")).alias("_new"))
+    new = with_cursor(polls).select("poll_id", "market", "cursor_ts", F.inline("_new"))
+    return (new.where(F.col("ts") <= F.col("cursor_ts"))
+            .select("poll_id", "market", F.explode("_places").alias("pos"), "ts", "cursor_ts"))
 
 
 def complete_trades(stats: DataFrame) -> DataFrame:
