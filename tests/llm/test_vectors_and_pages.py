@@ -5,7 +5,7 @@ import time
 import numpy as np
 import pytest
 
-from tradeflow.llm.embedding_links import cell_codes, fineness, linked_embeddings, sign_codes
+from tradeflow.llm.embedding_links import PROBES, cell_codes, fineness, first_common, linked_embeddings, sign_codes
 from tradeflow.llm.lattice import NEIGHBOURS, nearest_points
 from tradeflow.llm.page_nodes import read_page
 from tradeflow.llm.page_texts import extract_texts, page_model, page_texts
@@ -42,6 +42,28 @@ def test_embedding_links_match_brute_force(spark):
     assert linked_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_first_common_cells_of_many_pairs():
+    random = np.random.default_rng(3)
+    tables = 3
+    cells = random.integers(0, 9, (50, tables, 1 + PROBES)) + 10 * np.arange(tables)[:, None]
+    cells[:, -1, -1] = 99  # every pair meets in the last table at least
+    a, b = np.triu_indices(50, 1)
+    expected = [next(c for own, other in zip(cells[i], cells[j], strict=True) for c in own if c in other)
+                for i, j in zip(a, b, strict=True)]
+    assert first_common(cells.reshape(50, -1), a, b).tolist() == expected
+
+
+def test_large_group_counts_every_link_once(spark):
+    random = np.random.default_rng(4)
+    vectors = 1 + random.normal(0, 0.01, (300, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(0, vectors[0].tolist()), (None, vectors[1].tolist())]
+    found = linked_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    # The 301 rows with an id are all linked; the one without links with nothing.
+    assert sorted((r["vec_id"] is None, r["n_links"], r["component_id"], r["kept"]) for r in found if r["vec_id"] != 0) == [
+        (False, 300, 0, False)] * 299 + [(True, 0, None, True)]
+    assert [(r["n_links"], r["kept"]) for r in found if r["vec_id"] == 0] == [(300, True)] * 2
+
+
 def test_vectors_meet_few_others_at_any_size():
     random = np.random.default_rng(5)
     for n in (10_000, 40_000):

op6: look up the common cells of many linked embeddings at once

Symptom: op6 (near-duplicate embeddings) spent most of its CPU time in Python, in the exact comparison of vectors.
Evidence: A profile of that step over 51,282 vectors showed 55 of 60 seconds in the search for the first cell that two linked vectors share. It ran over all cells of all tables, separately for each of 34,249 small groups.
Fix: Linked pairs of many groups are gathered, up to a fixed number, and looked up together; a pair that has met doesn't look at further tables. Links and groups are the same.
Effect: at 0.6 GB of input CPU 366 -> 265 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5656 -> 1707 s, shuffle 12.25 -> 12.25 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.24 GB, longest task 71 -> 58 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 1449 -> 631 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 118 -> 25 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -41,6 +41,7 @@ SIGNS = 128
 BLOCK = 1024  # vectors of a cell in one block
 GROUP_ROWS = 8192  # vectors that one call compares, over many cells
 GROUP_CODES = 1 << 18  # the same for short codes
+PAIRS = 1 << 15  # linked pairs whose common cells are looked up at once
 
 CODES_SCHEMA = "rep long, copies long, vector binary, sign_a long, sign_b long, cells array<long>"
 JOB_SCHEMA = "rep long, cell long, own int, low int, high int"
@@ -162,49 +163,73 @@ def _compared(coded: DataFrame, least: float) -> DataFrame:
     groups = max(1, jobs.count() // GROUP_ROWS)
     keyed = jobs.withColumn("job", F.pmod(F.xxhash64("cell", "low", "high"), F.lit(groups)))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["cell", "low", "high", "rep"])
-        keys = rows[["cell", "low", "high"]].to_numpy()
-        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        reps, copies, blocks = (rows[c].to_numpy() for c in ("rep", "copies", "own"))
-        vectors, cells = rows["vector"].to_numpy(), rows["cells"].to_numpy()
-        out = []
-        for start, end in zip([0, *cuts], [*cuts, len(rows)], strict=True):
-            if end - start > 1:
-                cell, low, high = keys[start]
-                part = slice(start, end)
-                unit = np.frombuffer(b"".join(vectors[part])).reshape(end - start, -1)
-                near = unit @ unit.T >= least
-                np.fill_diagonal(near, False)
-                if low != high:
-                    near &= blocks[part][:, None] != blocks[part]
-                if near.any():
-                    out.append(_cell_links(near, reps[part], copies[part], np.stack(cells[part]), cell))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 3
-        return pd.DataFrame(dict(zip(("rep", "near", "links"), columns, strict=True)))
-
-    return keyed.join(coded, "rep").groupBy("job").applyInPandas(compare, LINKS_SCHEMA)
-
-
-def _cell_links(near: np.ndarray, reps: np.ndarray, copies: np.ndarray, cells: np.ndarray,
-                cell: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    a, b = np.nonzero(np.triu(near))
-    counted = np.zeros(len(reps), np.int64)
-    for start in range(0, len(a), 4096):
-        i, j = a[start:start + 4096], b[start:start + 4096]
-        first = np.full(len(i), cells.shape[1])
-        for k in range(cells.shape[1] - 1, -1, -1):  # cells of one table are compared with each other only
-            table = k // (1 + PROBES) * (1 + PROBES)
-            shared = (cells[i, k, None] == cells[j, table:table + 1 + PROBES]).any(axis=1)
-            first[shared] = k
-        here = cells[i, first] == cell
-        np.add.at(counted, i[here], copies[j[here]])
-        np.add.at(counted, j[here], copies[i[here]])
-    group = np.arange(len(reps))
+    return keyed.join(coded, "rep").groupBy("job").applyInPandas(lambda rows: _links(rows, least), LINKS_SCHEMA)
+
+
+def _links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """The links of some cells' vectors. Cells are small and many, so their pairs
+    are gathered and checked for an earlier common cell many at a time."""
+    rows = rows.sort_values(["cell", "low", "high", "rep"])
+    keys = rows[["cell", "low", "high"]].to_numpy()
+    cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+    reps, copies, blocks = (rows[c].to_numpy() for c in ("rep", "copies", "own"))
+    vectors, cells = rows["vector"].to_numpy(), rows["cells"].to_numpy()
+    group, links = np.full(len(rows), -1), np.zeros(len(rows), np.int64)
+    waiting, pairs = [], 0
+
+    def count() -> None:
+        """Add the waiting pairs that meet in their cell first to both rows' links."""
+        a, b = (np.concatenate(side) for side in zip(*waiting, strict=True))
+        low = a.min()
+        here = first_common(np.stack(cells[low:b.max() + 1]), a - low, b - low) == keys[a, 0]
+        np.add.at(links, a[here], copies[b[here]])
+        np.add.at(links, b[here], copies[a[here]])
+
+    for start, end in zip([0, *cuts], [*cuts, len(rows)], strict=True):
+        if end - start > 1:
+            part = slice(start, end)
+            unit = np.frombuffer(b"".join(vectors[part])).reshape(end - start, -1)
+            near = unit @ unit.T >= least
+            np.fill_diagonal(near, False)
+            if keys[start, 1] != keys[start, 2]:
+                near &= blocks[part][:, None] != blocks[part]
+            if near.any():
+                group[part] = np.where(near.any(axis=1), start + _groups(near), -1)
+                strip = max(1, PAIRS // len(near))
+                for top in range(0, len(near), strip):
+                    a, b = np.nonzero(np.triu(near[top:top + strip], top))
+                    waiting.append((a + top + start, b + start))
+                    pairs += len(a)
+                    if pairs >= PAIRS:
+                        count()
+                        waiting, pairs = [], 0
+    if pairs:
+        count()
+    linked = group >= 0
+    return pd.DataFrame({"rep": reps[linked], "near": reps[group[linked]], "links": links[linked]})
+
+
+def _groups(near: np.ndarray) -> np.ndarray:
+    """The lowest row that each row of a link matrix is linked with, directly or not."""
+    group = np.arange(len(near))
     while True:
         lower = np.minimum(group, np.where(near, group, len(group)).min(axis=1))
         if (lower == group).all():
-            break
+            return group
         group = lower
-    linked = near.any(axis=1)
-    return reps[linked], reps[group[linked]], counted[linked]
+
+
+def first_common(cells: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Of each pair of rows, the first cell of a that b has too. Only cells of one
+    table are compared; pairs that have met don't look at further tables."""
+    tables = cells.reshape(len(cells), -1, 1 + PROBES)
+    first, left = np.zeros(len(a), np.int64), np.arange(len(a))
+    for table in range(tables.shape[1]):
+        own, other = tables[a[left], table], tables[b[left], table]
+        shared = (own[:, :, None] == other[:, None, :]).any(axis=2)
+        met = shared.any(axis=1)
+        first[left[met]] = own[met, shared[met].argmax(axis=1)]
+        left = left[~met]
+        if not len(left):
+            break
+    return first
