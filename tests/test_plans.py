@@ -54,4 +54,5 @@ def test_late_trade_report_parses_responses_once(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("posexplode(") == 1
+    assert plan.count("min(struct(poll_id") == 2  # before and after one shuffle
     assert plan.count("FileScan") == 1

@@ -298,9 +298,11 @@ def late_trade_report(responses: DataFrame) -> DataFrame:
     valid = explode_elements(stats).where(F.col("reason").isNull())
     in_poll = valid.groupBy(*trade, "poll_id").agg(F.collect_list("pos").alias("_places"))
     first_seen = (in_poll.groupBy(*trade).agg(F.min(F.struct("poll_id", "_places")).alias("_first"))
-                  .select("market", "_first.poll_id", "ts", "_first._places"))
-    polls = first_seen.groupBy("market", "poll_id").agg(
-        F.max("ts").alias("newest_ts"), F.collect_list(F.struct("ts", "_places")).alias("_new"))
+                  .select("market", "_first.poll_id", "ts", "_first._places").where("poll_id is not null"))
+    # The newest time comes from the list, and the join's own filter on poll_id is
+    # stated above, so that the cursors share the shuffle of the trades per poll.
+    polls = (first_seen.groupBy("market", "poll_id").agg(F.collect_list(F.struct("ts", "_places")).alias("_new"))
+             .withColumn("newest_ts", F.array_max("_new.ts")))
     new = with_cursor(polls).select("poll_id", "market", "cursor_ts", F.inline("_new"))
     return (new.where(F.col("ts") <= F.col("cursor_ts"))
             .select("poll_id", "market", F.explode("_places").alias("pos"), "ts", "cursor_ts"))
